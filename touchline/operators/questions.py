@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.events import goal_marks, has_goal, minute_key
-from touchline.schema import APPEARANCE_COLUMNS
+from touchline.schema import APPEARANCE_COLUMNS, literal_rows
 
 
 def _rows(a: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def player_match_counts(a: DataFrame, players: Iterable[str] = ("MESSI", "RIVALD
     join partner holds at most one row per listed name and is broadcast.
     """
     names = list(dict.fromkeys(players))
-    wanted = a.sparkSession.createDataFrame([(n,) for n in names], "PlayerName string")
+    wanted = literal_rows(a.sparkSession, "PlayerName", names)
     counts = (
         a.filter(F.col("player_name").isin(names))
         .groupBy(F.col("player_name").alias("PlayerName"))

@@ -1,5 +1,7 @@
 """Column names and schemas of the input tables and of the question results."""
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The nine text fields of an appearance, in the order of the raw line.
@@ -56,3 +58,24 @@ PLAYER_GOAL_EVENTS_DDL = "PlayerName string, GoalEvent string"
 TEAM_SCORERS_DDL = "PlayerName string, GoalsScored bigint"
 EXACT_GOAL_MATCHES_DDL = "PlayerName string, Event string"
 EARLIEST_GOALS_DDL = "Minute int, PlayerName string, Team string, Event string"
+
+
+def as_schema(schema: T.StructType | str) -> T.StructType:
+    """A StructType from a StructType or a DDL string."""
+    return schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+
+
+def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """An empty DataFrame with the schema, built in the JVM (no Python worker)."""
+    fields = as_schema(schema).fields
+    return spark.range(0).select(*[_typed_null(f) for f in fields])
+
+
+def literal_rows(spark: SparkSession, column: str, values: list, data_type: str = "string") -> DataFrame:
+    """A one-column DataFrame holding the given literal values, built in the JVM."""
+    array = F.array(*[F.lit(v) for v in values]).cast(f"array<{data_type}>")
+    return spark.range(1).select(F.explode(array).alias(column))
+
+
+def _typed_null(field: T.StructField) -> Column:
+    return F.lit(None).cast(field.dataType).alias(field.name)

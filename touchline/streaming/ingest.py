@@ -1,46 +1,97 @@
-"""Streaming ingestion of landing lines: valid lines loaded, short lines quarantined."""
+"""Landing lines as loaded rows: valid lines parsed, short lines quarantined.
 
-from pyspark.sql import DataFrame
+Both kinds go to one landed dataset, partitioned by `kind` (`table` or
+`quarantine`), so one pass over the lines writes both. Table rows carry the
+nine parsed fields; quarantine rows carry the raw line. Readers select a kind
+and its columns.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.sources.lines import parse_lines, split_valid_lines
+from touchline.schema import APPEARANCE_COLUMNS, FIELD_COUNT
+from touchline.sources.lines import field_count
 
-# Columns of the loaded appearance table and of the quarantine.
-TABLE_KEEP = ("line_id", "file_name", "line_no", "loaded_at")
+KIND = "kind"
+TABLE_KIND = "table"
+QUARANTINE_KIND = "quarantine"
+
+TABLE_COLUMNS = ("line_id", *APPEARANCE_COLUMNS, "file_name", "line_no", "loaded_at")
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "loaded_at", "line")
 
+LANDED_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        *[T.StructField(c, T.StringType()) for c in APPEARANCE_COLUMNS],
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("line", T.StringType()),
+        T.StructField(KIND, T.StringType()),
+    ]
+)
+
+
+def landed_rows(lines: DataFrame) -> DataFrame:
+    """One row per line: parsed fields for valid lines, the raw line for short ones."""
+    valid = field_count("line") >= FIELD_COUNT
+    parts = F.split(F.col("line"), ",", -1)
+    fields: list[Column] = [
+        F.when(valid, F.try_element_at(parts, F.lit(i + 1))).alias(c) for i, c in enumerate(APPEARANCE_COLUMNS)
+    ]
+    return lines.select(
+        "line_id",
+        *fields,
+        "file_name",
+        "line_no",
+        "loaded_at",
+        F.when(~valid, F.col("line")).alias("line"),
+        F.when(valid, F.lit(TABLE_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias(KIND),
+    )
+
 
 def loaded_rows(lines: DataFrame) -> DataFrame:
-    """line_id, the nine parsed fields, file_name, line_no, loaded_at of the valid lines."""
-    valid, _ = split_valid_lines(lines)
-    return parse_lines(valid, keep=TABLE_KEEP)
+    """The appearance-table rows of the valid lines."""
+    return landed_rows(lines).filter(F.col(KIND) == TABLE_KIND).select(*TABLE_COLUMNS)
 
 
 def quarantined_rows(lines: DataFrame) -> DataFrame:
     """The short lines, unchanged."""
-    _, bad = split_valid_lines(lines)
-    return bad.select(*QUARANTINE_COLUMNS)
+    return landed_rows(lines).filter(F.col(KIND) == QUARANTINE_KIND).select(*QUARANTINE_COLUMNS)
+
 
+def table_of(landed: DataFrame) -> DataFrame:
+    return landed.filter(F.col(KIND) == TABLE_KIND).select(*TABLE_COLUMNS)
 
-def start_ingest(
-    lines: DataFrame, table: str, quarantine: str, checkpoint: str, trigger: dict | None = None
-) -> list[StreamingQuery]:
-    """Start the two file-sink queries; their checkpoints make each line land once.
 
-    `trigger` is passed to `DataStreamWriter.trigger`, e.g. {"availableNow": True}
-    to process what has arrived and stop, or {"processingTime": "1 minute"}.
+def quarantine_of(landed: DataFrame) -> DataFrame:
+    return landed.filter(F.col(KIND) == QUARANTINE_KIND).select(*QUARANTINE_COLUMNS)
+
+
+def start_ingest(lines: DataFrame, landed: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Stream landed rows to a file sink partitioned by kind.
+
+    The file sink's commit log makes each micro-batch land exactly once; read
+    the output through its root folder (`read_landed`) so only committed files
+    are seen. `trigger` is passed to `DataStreamWriter.trigger`, e.g.
+    {"availableNow": True} to process what has arrived and stop.
     """
-    trigger = trigger or {"processingTime": "1 minute"}
-    started = []
-    for name, rows, path in (("table", loaded_rows(lines), table), ("quarantine", quarantined_rows(lines), quarantine)):
-        started.append(
-            rows.writeStream.format("parquet")
-            .outputMode("append")
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .trigger(**trigger)
-            .start(path)
-        )
-    return started
+    return (
+        landed_rows(lines)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy(KIND)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "1 minute"}))
+        .start(landed)
+    )
+
+
+def read_landed(spark: SparkSession, landed: str) -> DataFrame:
+    """The landed rows of a streaming sink folder (committed files only)."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(landed)
 
 
 # DuckDB restatement of the loaded table: one row per line with nine or more fields.
@@ -50,3 +101,4 @@ SELECT line_id, s[1] AS round_id, s[2] AS match_id, s[3] AS team, s[4] AS coach,
        file_name, line_no, timezone('UTC', loaded_at) AS loaded_at
 FROM (SELECT *, string_split(line, ',') AS s FROM appearance_lines) WHERE len(s) >= 9
 """
+
