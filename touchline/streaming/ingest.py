@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.schema import APPEARANCE_COLUMNS, FIELD_COUNT
-from touchline.sources.lines import field_count
 
 KIND = "kind"
 TABLE_KIND = "table"
@@ -35,13 +34,20 @@ LANDED_SCHEMA = T.StructType(
 
 
 def landed_rows(lines: DataFrame) -> DataFrame:
-    """One row per line: parsed fields for valid lines, the raw line for short ones."""
-    valid = field_count("line") >= FIELD_COUNT
-    parts = F.split(F.col("line"), ",", -1)
+    """One row per line: parsed fields for valid lines, the raw line for short ones.
+
+    The line is split once, in its own projection; the conditional field
+    projections then read the array (Spark does not share a subexpression
+    that only occurs inside conditional branches).
+    """
+    split = lines.select(
+        "line_id", "file_name", "line_no", "loaded_at", "line", F.split(F.col("line"), ",", -1).alias("_parts")
+    )
+    valid = F.size("_parts") >= FIELD_COUNT
     fields: list[Column] = [
-        F.when(valid, F.try_element_at(parts, F.lit(i + 1))).alias(c) for i, c in enumerate(APPEARANCE_COLUMNS)
+        F.when(valid, F.try_element_at("_parts", F.lit(i + 1))).alias(c) for i, c in enumerate(APPEARANCE_COLUMNS)
     ]
-    return lines.select(
+    return split.select(
         "line_id",
         *fields,
         "file_name",
