@@ -147,3 +147,10 @@ def test_earliest_goals_per_team_plans_group_limit(spark, sf001):
     a = spark.read.parquet(os.path.join(sf001, "appearances.parquet"))
     plan = pr.earliest_goals_per_team(a)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_card_totals_match_sql(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
+    assert rows_of(tk.card_totals(a)) == duck_rows(duck(tables), tk.CARD_TOTALS_SQL)

@@ -200,3 +200,42 @@ WHERE len(list_filter(regexp_extract_all(event, '([A-Z]+)([0-9]+)(?:\+([0-9]+))?
 """
 
 
+
+
+# Card codes: yellow, second yellow, red.
+CARD_CODES = ("Y", "RSY", "R")
+
+
+def card_totals(a: DataFrame) -> DataFrame:
+    """Yellow, second-yellow and red cards per (team, round_id), counted from tokens.
+
+    Cards are counted per row with higher-order filters and then summed, so
+    rows are not exploded. Pairs without a card are absent.
+    """
+    codes = F.regexp_extract_all(F.col("event"), F.lit(TOKEN_PATTERN), 1)
+    def count_of(code: str):
+        return F.size(F.filter(codes, lambda c: c == code))
+
+    counts = [count_of(code) for code in CARD_CODES]
+    per_row = a.select("team", "round_id", *[c.alias(n) for c, n in zip(counts, ("y", "rsy", "r"))])
+    return (
+        per_row.filter((F.col("y") + F.col("rsy") + F.col("r")) > 0)
+        .groupBy(F.col("team").alias("Team"), F.col("round_id").alias("RoundId"))
+        .agg(
+            F.sum("y").cast("bigint").alias("Yellow"),
+            F.sum("rsy").cast("bigint").alias("SecondYellow"),
+            F.sum("r").cast("bigint").alias("Red"),
+        )
+    )
+
+
+CARD_TOTALS_SQL = (
+    _TOKENS_SQL
+    + """
+SELECT team || '' AS Team, round_id AS RoundId,
+       count(*) FILTER (WHERE code = 'Y') AS Yellow,
+       count(*) FILTER (WHERE code = 'RSY') AS SecondYellow,
+       count(*) FILTER (WHERE code = 'R') AS Red
+FROM tokens WHERE code IN ('Y', 'RSY', 'R') GROUP BY team, round_id
+"""
+)

@@ -100,3 +100,8 @@ def name_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_players_per_team(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct player names per team."""
     return pr.approx_distinct_players_per_team(read_appearances(spark, tables_dir))
+
+
+def card_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow, second-yellow and red cards per team and round."""
+    return tk.card_totals(read_appearances(spark, tables_dir))
