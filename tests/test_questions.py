@@ -173,3 +173,22 @@ def test_line_count_matches_sql(spark, sf001):
     lines = spark.read.parquet(os.path.join(sf001, "appearance_lines.parquet"))
     assert rows_of(q.line_count(lines)) == duck_rows(duck(sf001), q.LINE_COUNT_SQL)
     assert q.line_count(lines.limit(0)).collect()[0]["lineCount"] == 0
+
+
+def test_player_questions_with_most_frequent_name(spark, sf001):
+    con = duck(sf001)
+    top = con.execute(
+        "SELECT player_name FROM appearances WHERE player_name IS NOT NULL "
+        "GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1"
+    ).fetchall()[0][0]
+    a = spark.read.parquet(os.path.join(sf001, "appearances.parquet"))
+    counts = {r["PlayerName"]: r["MatchCount"] for r in q.player_match_counts(a, [top, "NOBODY AT ALL"]).collect()}
+    expected = con.execute("SELECT count(*) FROM appearances WHERE player_name = ?", [top]).fetchall()[0][0]
+    assert counts == {top: expected, "NOBODY AT ALL": 0}
+    assert q.player_rows(a, top).count() == expected
+    events = sorted(r["GoalEvent"] for r in q.player_goal_events(a, top).collect())
+    assert events and events == sorted(
+        e for (e,) in con.execute(
+            "SELECT event FROM appearances WHERE player_name = ? AND contains(event, 'G')", [top]
+        ).fetchall()
+    )
