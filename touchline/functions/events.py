@@ -63,28 +63,35 @@ def minute_key(event="event") -> Column:
     return F.when(e.isNotNull(), F.coalesce(digits.try_cast("int"), F.lit(MAX_MINUTE_KEY)))
 
 
-def event_tokens(event="event") -> Column:
-    """The tokens of the event, left to right, as array<struct<code, minute, added>>.
+def token_strings(event="event") -> Column:
+    """The whole tokens of the event, left to right (`G90+2'` gives `G90+2`).
 
-    `minute` is a bigint (null when longer than 18 digits); `added` is an int
-    or null when there is no `+N` part. A null event gives a null array and an
-    event without tokens an empty one.
+    One regex pass; the parts of each token are then read with plain string
+    functions (`token_code`, `token_minute`, `token_added`).
     """
-    e = _col(event)
-    pattern = F.lit(TOKEN_PATTERN)
-    zipped = F.arrays_zip(
-        F.regexp_extract_all(e, pattern, 1).alias("code"),
-        F.regexp_extract_all(e, pattern, 2).alias("minute"),
-        F.regexp_extract_all(e, pattern, 3).alias("added"),
-    )
-    return F.transform(
-        zipped,
-        lambda t: F.struct(
-            t["code"].alias("code"),
-            F.when(F.length(t["minute"]) <= MAX_MINUTE_DIGITS, t["minute"].cast("bigint")).alias("minute"),
-            F.when(t["added"] != "", t["added"].try_cast("int")).alias("added"),
-        ),
-    )
+    return F.regexp_extract_all(_col(event), F.lit(TOKEN_PATTERN), 0)
+
+
+# Upper-case ASCII letters, deleted from a token's head to leave its minute digits.
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_DIGITS = "0123456789"
+
+
+def token_code(token="token") -> Column:
+    """The code of a token: its letters."""
+    return F.translate(F.substring_index(_col(token), "+", 1), _DIGITS, "")
+
+
+def token_minute(token="token") -> Column:
+    """The minute of a token as a bigint; null when longer than 18 digits."""
+    digits = F.translate(F.substring_index(_col(token), "+", 1), _LETTERS, "")
+    return F.when(F.length(digits) <= MAX_MINUTE_DIGITS, digits.cast("bigint"))
+
+
+def token_added(token="token") -> Column:
+    """The added time after `+` as an int, null when there is none."""
+    t = _col(token)
+    return F.when(t.contains("+"), F.substring_index(t, "+", -1).try_cast("int"))
 
 
 def goal_token_count(event="event", code: str = GOAL_CODE) -> Column:

@@ -8,40 +8,49 @@ penalties (P) are other codes.
 
 Counting questions never explode rows: they count goal tokens per row with a
 higher-order filter and then aggregate, so the shuffle carries one partial
-aggregate per group and task. Only the questions that need each token's
-minute explode, and they explode goal tokens only.
+aggregate per group and task. The questions that need each token's minute
+explode the token strings found by one regex pass and read code, minute and
+added time with plain string functions, before any shuffle.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.events import GOAL_CODE, TOKEN_PATTERN, event_tokens, goal_token_count
+from touchline.functions.events import (
+    GOAL_CODE,
+    TOKEN_PATTERN,
+    goal_token_count,
+    token_added,
+    token_code,
+    token_minute,
+    token_strings,
+)
 
 _ID_COLUMNS = ("round_id", "match_id", "team", "player_name", "event")
 
 
-def event_tokens_table(a: DataFrame) -> DataFrame:
-    """One row per token: the row's ids and event, then pos (from 1), code, minute, added."""
-    return a.select(*_ID_COLUMNS, F.posexplode(event_tokens("event")).alias("pos0", "tok")).select(
-        *_ID_COLUMNS,
+def _exploded(a: DataFrame, *keep: str) -> DataFrame:
+    """One row per token: the `keep` columns, pos (from 1), code, minute, added."""
+    return a.select(*keep, F.posexplode(token_strings("event")).alias("pos0", "token")).select(
+        *keep,
         (F.col("pos0") + 1).alias("pos"),
-        F.col("tok.code").alias("code"),
-        F.col("tok.minute").alias("minute"),
-        F.col("tok.added").alias("added"),
+        token_code("token").alias("code"),
+        token_minute("token").alias("minute"),
+        token_added("token").alias("added"),
     )
 
 
+def event_tokens_table(a: DataFrame) -> DataFrame:
+    """One row per token: the row's ids and event, then pos (from 1), code, minute, added."""
+    return _exploded(a, *_ID_COLUMNS)
+
+
 def _goal_tokens(a: DataFrame, *keep: str) -> DataFrame:
     """One row per goal token with a minute: the `keep` columns, pos, minute, added."""
-    goals = F.filter(
-        event_tokens("event"),
-        lambda t: (t["code"] == GOAL_CODE) & t["minute"].isNotNull(),
-    )
-    return a.select(*keep, F.posexplode(goals).alias("pos0", "tok")).select(
-        *keep,
-        (F.col("pos0") + 1).alias("pos"),
-        F.col("tok.minute").alias("minute"),
-        F.col("tok.added").alias("added"),
+    return (
+        _exploded(a, *keep)
+        .filter((F.col("code") == GOAL_CODE) & F.col("minute").isNotNull())
+        .select(*keep, "pos", "minute", "added")
     )
 
 
