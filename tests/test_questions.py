@@ -4,7 +4,6 @@ import os
 
 import pytest
 from conftest import duck, duck_rows, rows_of
-from pyspark.sql import functions as F
 
 from touchline.functions.events import goal_marks, has_goal, minute_key
 from touchline.operators import questions as q

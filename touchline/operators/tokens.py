@@ -197,7 +197,8 @@ LIMIT 10
 MATCH_TEAM_GOALS_SQL = r"""
 SELECT match_id AS MatchId, team || '' AS Team,
        CAST(coalesce(sum(len(list_filter(
-           regexp_extract_all(event, '([A-Z]+)([0-9]+)(?:\+([0-9]+))?', 1), lambda c: c = 'G'))), 0) AS BIGINT) AS Goals,
+           regexp_extract_all(event, '([A-Z]+)([0-9]+)(?:\+([0-9]+))?', 1),
+           lambda c: c = 'G'))), 0) AS BIGINT) AS Goals,
        count(*) AS "Rows"
 FROM appearances GROUP BY match_id, team
 """
