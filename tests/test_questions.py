@@ -191,3 +191,21 @@ def test_player_questions_with_most_frequent_name(spark, sf001):
             "SELECT event FROM appearances WHERE player_name = ? AND contains(event, 'G')", [top]
         ).fetchall()
     )
+
+
+def test_questions_store_and_print(spark, sf0001, scratch, capsys):
+    from touchline.plans import questions as pq
+    from touchline.sinks.targets import read_target
+
+    target = os.path.join(scratch, "scorers")
+    once = rows_of(pq.team_scorers(spark, sf0001, target=target))
+    pq.team_scorers(spark, sf0001, target=target, console=True)
+    back = read_target(spark, target, "PlayerName string, GoalsScored bigint", "json")
+    assert sorted(once + once, key=repr) == rows_of(back)
+    printed = capsys.readouterr().out
+    assert printed.startswith("Goals of BRA players saved:") and '"GoalsScored"' in printed
+    pq.line_count(spark, sf0001, console=True)
+    assert capsys.readouterr().out.startswith("Line Number: ")
+    empty = os.path.join(scratch, "empty")
+    assert pq.exact_goal_matches(spark, sf0001, n=99, target=empty).count() == 0
+    assert read_target(spark, empty, "PlayerName string, Event string", "json").count() == 0

@@ -5,44 +5,94 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import questions as q
+from touchline.sinks import reports as rp
+from touchline.sinks.targets import append
 from touchline.sources.tables import read_appearances, read_lines
 
 
-def line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number of raw landing lines, every line included."""
-    return q.line_count(read_lines(spark, tables_dir))
+def _deliver(
+    result: DataFrame, target: str | None, fmt: str, console: bool, text: DataFrame | None = None,
+    json_heading: str | None = None,
+) -> DataFrame:
+    """Optionally print a result and append it to a target; return the result.
+
+    Printing uses the report formats (text lines, or a heading and JSON lines);
+    an append keeps what the target held, and an empty result adds nothing.
+    """
+    if console and text is not None:
+        rp.print_report(text)
+    if target is not None:
+        append(result, target, fmt)
+    if console and json_heading is not None:
+        rp.print_report(rp.json_lines("", result), json_heading)
+    return result
+
+
+def line_count(
+    spark: SparkSession, tables_dir: str, target: str | None = None, fmt: str = "json", console: bool = False
+) -> DataFrame:
+    """Number of raw landing lines, every line included; optionally stored and printed."""
+    result = q.line_count(read_lines(spark, tables_dir))
+    return _deliver(result, target, fmt, console, rp.line_count_text(result))
 
 
 def player_match_counts(
-    spark: SparkSession, tables_dir: str, players: Iterable[str] = ("MESSI", "RIVALDO")
+    spark: SparkSession, tables_dir: str, players: Iterable[str] = ("MESSI", "RIVALDO"), console: bool = False
 ) -> DataFrame:
-    """Rows per named player, zero when absent."""
-    return q.player_match_counts(read_appearances(spark, tables_dir), players)
+    """Rows per named player, zero when absent; optionally printed (never stored)."""
+    result = q.player_match_counts(read_appearances(spark, tables_dir), players)
+    return _deliver(result, None, "json", console, rp.player_match_counts_text(result))
 
 
-def team_match_counts(spark: SparkSession, tables_dir: str, team: str = "TUR") -> DataFrame:
-    """Rows per player name within one team."""
-    return q.team_match_counts(read_appearances(spark, tables_dir), team)
+def team_match_counts(
+    spark: SparkSession, tables_dir: str, team: str = "TUR", target: str | None = None, fmt: str = "json",
+    console: bool = False,
+) -> DataFrame:
+    """Rows per player name within one team; optionally stored and printed."""
+    result = q.team_match_counts(read_appearances(spark, tables_dir), team)
+    return _deliver(result, target, fmt, console, rp.team_match_counts_text(result))
 
 
-def player_goal_events(spark: SparkSession, tables_dir: str, player: str = "MESSI") -> DataFrame:
-    """One player's event strings that contain a goal marker."""
-    return q.player_goal_events(read_appearances(spark, tables_dir), player)
+def player_goal_events(
+    spark: SparkSession, tables_dir: str, player: str = "MESSI", target: str | None = None, fmt: str = "json",
+    console: bool = False,
+) -> DataFrame:
+    """One player's event strings that contain a goal marker; optionally stored and printed."""
+    result = q.player_goal_events(read_appearances(spark, tables_dir), player)
+    return _deliver(
+        result, target, fmt, console, rp.player_goal_events_text(result, player),
+        rp.JSON_HEADINGS["player_goal_events"].format(player=player),
+    )
 
 
-def team_scorers(spark: SparkSession, tables_dir: str, team: str = "BRA") -> DataFrame:
-    """Goal rows per player of one team."""
-    return q.team_scorers(read_appearances(spark, tables_dir), team)
+def team_scorers(
+    spark: SparkSession, tables_dir: str, team: str = "BRA", target: str | None = None, fmt: str = "json",
+    console: bool = False,
+) -> DataFrame:
+    """Goal rows per player of one team; optionally stored and printed as JSON."""
+    result = q.team_scorers(read_appearances(spark, tables_dir), team)
+    return _deliver(result, target, fmt, console, None, rp.JSON_HEADINGS["team_scorers"].format(team=team))
 
 
-def exact_goal_matches(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    """Rows whose event holds exactly n goal markers."""
-    return q.exact_goal_matches(read_appearances(spark, tables_dir), n)
+def exact_goal_matches(
+    spark: SparkSession, tables_dir: str, n: int = 3, target: str | None = None, fmt: str = "json",
+    console: bool = False,
+) -> DataFrame:
+    """Rows whose event holds exactly n goal markers; optionally stored and printed."""
+    result = q.exact_goal_matches(read_appearances(spark, tables_dir), n)
+    return _deliver(
+        result, target, fmt, console, rp.exact_goal_matches_text(result, n),
+        rp.JSON_HEADINGS["exact_goal_matches"].format(n=n),
+    )
 
 
-def earliest_goals(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The k goal rows with the smallest minute key."""
-    return q.earliest_goals(read_appearances(spark, tables_dir), k)
+def earliest_goals(
+    spark: SparkSession, tables_dir: str, k: int = 10, target: str | None = None, fmt: str = "json",
+    console: bool = False,
+) -> DataFrame:
+    """The k goal rows with the smallest minute key; optionally stored and printed as JSON."""
+    result = q.earliest_goals(read_appearances(spark, tables_dir), k)
+    return _deliver(result, target, fmt, console, None, rp.JSON_HEADINGS["earliest_goals"].format(k=k))
 
 
 def goals_by_minute_order(spark: SparkSession, tables_dir: str) -> DataFrame:
