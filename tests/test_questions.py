@@ -209,3 +209,12 @@ def test_questions_store_and_print(spark, sf0001, scratch, capsys):
     empty = os.path.join(scratch, "empty")
     assert pq.exact_goal_matches(spark, sf0001, n=99, target=empty).count() == 0
     assert read_target(spark, empty, "PlayerName string, Event string", "json").count() == 0
+
+
+def test_player_match_counts_from_a_name_table(spark, golden):
+    names = spark.createDataFrame([("MESSI",), ("NOBODY",), ("MESSI",), ("Messi",)], "PlayerName string")
+    assert sorted(map(tuple, q.player_match_counts(golden, names).collect())) == [
+        ("MESSI", 3),
+        ("Messi", 1),
+        ("NOBODY", 0),
+    ]

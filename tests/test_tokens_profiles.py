@@ -154,3 +154,24 @@ def test_card_totals_match_sql(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     assert rows_of(tk.card_totals(a)) == duck_rows(duck(tables), tk.CARD_TOTALS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_team_goal_timing_matches_sql(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
+    got = rows_of(tk.team_goal_timing(a))
+    assert got == duck_rows(duck(tables), tk.TEAM_GOAL_TIMING_SQL)
+    shares = collections.defaultdict(float)
+    for team, _, _, share in got:
+        shares[team] += share
+    assert all(abs(v - 1.0) < 1e-6 for v in shares.values())
+
+
+def test_team_goal_timing_intervals(spark):
+    a = spark.createDataFrame(
+        [("1", "1", "T", "P", "G0' G15' G16' G45+2' G90' G91' G120+1'")],
+        "round_id string, match_id string, team string, player_name string, event string",
+    )
+    got = {r["Interval"]: r["Goals"] for r in tk.team_goal_timing(a).collect()}
+    assert got == {1: 2, 2: 1, 3: 1, 6: 1, 7: 2}

@@ -36,20 +36,28 @@ def line_count(lines: DataFrame) -> DataFrame:
 LINE_COUNT_SQL = "SELECT count(*) AS lineCount FROM appearance_lines"
 
 
-def player_match_counts(a: DataFrame, players: Iterable[str] = ("MESSI", "RIVALDO")) -> DataFrame:
+def player_match_counts(a: DataFrame, players: Iterable[str] | DataFrame = ("MESSI", "RIVALDO")) -> DataFrame:
     """Rows per named player, 0 for a name with no rows.
 
-    The counts are aggregated over the rows of the listed names only, so the
-    join partner holds at most one row per listed name and is broadcast.
+    `players` is a list of names, or a DataFrame with a PlayerName column for
+    long lists. A list is pushed into the scan as an IN filter, and the
+    per-name counts (at most one row per listed name) are broadcast. A
+    DataFrame of names is joined instead, and the planner chooses the join
+    from its size.
     """
-    names = list(dict.fromkeys(players))
-    wanted = literal_rows(a.sparkSession, "PlayerName", names)
-    counts = (
-        a.filter(F.col("player_name").isin(names))
-        .groupBy(F.col("player_name").alias("PlayerName"))
-        .agg(F.count(F.lit(1)).alias("MatchCount"))
-    )
-    return wanted.join(F.broadcast(counts), "PlayerName", "left").select(
+    if isinstance(players, DataFrame):
+        wanted = players.select("PlayerName").distinct()
+        rows = a.join(wanted.select(F.col("PlayerName").alias("player_name")), "player_name", "left_semi")
+        counts = rows.groupBy(F.col("player_name").alias("PlayerName")).agg(F.count(F.lit(1)).alias("MatchCount"))
+    else:
+        names = list(dict.fromkeys(players))
+        wanted = literal_rows(a.sparkSession, "PlayerName", names)
+        counts = F.broadcast(
+            a.filter(F.col("player_name").isin(names))
+            .groupBy(F.col("player_name").alias("PlayerName"))
+            .agg(F.count(F.lit(1)).alias("MatchCount"))
+        )
+    return wanted.join(counts, "PlayerName", "left").select(
         "PlayerName", F.coalesce(F.col("MatchCount"), F.lit(0)).cast("bigint").alias("MatchCount")
     )
 

@@ -13,7 +13,7 @@ explode the token strings found by one regex pass and read code, minute and
 added time with plain string functions, before any shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.events import (
@@ -249,3 +249,42 @@ SELECT team || '' AS Team, round_id AS RoundId,
 FROM tokens WHERE code IN ('Y', 'RSY', 'R') GROUP BY team, round_id
 """
 )
+
+
+# Width of a timing interval in minutes, and the last regular minute of play:
+# goals after it (extra time) share one interval.
+TIMING_STEP = 15
+REGULAR_MINUTES = 90
+
+
+def team_goal_timing(a: DataFrame) -> DataFrame:
+    """Goal tokens per non-null team and 15-minute interval of play.
+
+    Interval 1 holds minutes up to 15, interval 2 minutes 16 to 30, and so on
+    to interval 6 (76 to 90); every later minute (extra time) is interval 7.
+    Added time counts with the minute it is added to, so 45+2 is in interval
+    3. Share is the interval's part of the team's goals.
+    """
+    interval = F.least(
+        F.greatest(F.ceil(F.col("minute") / TIMING_STEP), F.lit(1)), F.lit(REGULAR_MINUTES // TIMING_STEP + 1)
+    ).cast("int")
+    per_interval = (
+        _goal_tokens(a, "team")
+        .filter(F.col("team").isNotNull())
+        .groupBy(F.col("team").alias("Team"), interval.alias("Interval"))
+        .agg(F.count(F.lit(1)).alias("Goals"))
+    )
+    team_total = F.sum("Goals").over(Window.partitionBy("Team"))
+    return per_interval.withColumn("Share", F.col("Goals") / team_total)
+
+
+TEAM_GOAL_TIMING_SQL = (
+    _TOKENS_SQL
+    + """
+, per AS (
+  SELECT team AS t, CAST(least(greatest(ceil(minute / 15), 1), 7) AS INTEGER) AS iv, count(*) AS g
+  FROM tokens WHERE code = 'G' AND minute IS NOT NULL AND team IS NOT NULL GROUP BY 1, 2
+)
+SELECT t || '' AS Team, iv AS "Interval", g AS Goals, g / sum(g) OVER (PARTITION BY t) AS Share FROM per
+"""
+)

@@ -105,3 +105,8 @@ def approx_distinct_players_per_team(spark: SparkSession, tables_dir: str) -> Da
 def card_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yellow, second-yellow and red cards per team and round."""
     return tk.card_totals(read_appearances(spark, tables_dir))
+
+
+def team_goal_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goals per team and 15-minute interval of play."""
+    return tk.team_goal_timing(read_appearances(spark, tables_dir))
