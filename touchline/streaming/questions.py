@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators import questions as q
 from touchline.sources.lines import parse_lines, split_valid_lines
-from touchline.streaming.snapshots import latest_snapshot, write_snapshot
+from touchline.streaming.snapshots import SnapshotWriter, latest_snapshot
 
 
 def _valid_rows(lines: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def _start_complete(result: DataFrame, target: str, checkpoint: str, trigger: di
     return (
         result.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_snapshot(df, target, batch_id))
+        .foreachBatch(SnapshotWriter(target))
         .trigger(**trigger)
         .start()
     )
@@ -57,13 +57,14 @@ def start_earliest_goals(
     previous batch's snapshot, so it cannot count its rows twice.
     """
     goal_rows = _valid_rows(lines).filter(F.col("event").contains("G"))
+    snapshots = SnapshotWriter(target)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         best = q.earliest_goals(batch, k)
         previous = latest_snapshot(batch.sparkSession, target, best.schema, before=batch_id)
         merged = best if previous is None else best.unionByName(previous)
         order = [F.col(c).asc_nulls_first() for c in ("Minute", "PlayerName", "Team", "Event")]
-        write_snapshot(merged.orderBy(*order).limit(k), target, batch_id)
+        snapshots(merged.orderBy(*order).limit(k), batch_id)
 
     return (
         goal_rows.writeStream.outputMode("append")

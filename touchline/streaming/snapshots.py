@@ -8,6 +8,8 @@ take the newest complete snapshot (one with a `_SUCCESS` marker).
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from touchline.sinks.storage import remove_own_folder
+
 _PREFIX = "batch-"
 
 
@@ -43,3 +45,27 @@ def latest_snapshot(
 def write_snapshot(df: DataFrame, target: str, batch_id: int) -> None:
     """Write the answer after batch `batch_id`, replacing an earlier attempt of that batch."""
     df.write.mode("overwrite").parquet(snapshot_path(target, batch_id))
+
+
+class SnapshotWriter:
+    """Writes the snapshot of each batch and prunes the ones it wrote before.
+
+    It keeps the newest two snapshots it wrote: a batch re-executed after a
+    stop reads the one before it. Snapshots left by earlier runs are never
+    touched.
+    """
+
+    def __init__(self, target: str):
+        self.target = target
+        self.written: list[int] = []
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        write_snapshot(df, self.target, batch_id)
+        self.prune(df.sparkSession, batch_id)
+
+    def prune(self, spark: SparkSession, batch_id: int) -> None:
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        for old in [b for b in self.written if b < batch_id - 1]:
+            remove_own_folder(spark, snapshot_path(self.target, old))
+            self.written.remove(old)
