@@ -10,5 +10,6 @@ DataFrame; nothing is collected. Modules:
                 name-quality profiles, approximate aggregates
     store       deduplication and merging of the appearance store
     landing     data-quality views of the raw landing lines
+    ingest      landed rows: valid lines parsed, short lines quarantined
     tournaments the tournament summary
 """

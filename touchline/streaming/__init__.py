@@ -1,8 +1,8 @@
 """Structured Streaming jobs over landing lines as they arrive.
 
 * `ingest`: valid lines to the appearance table, short lines to a quarantine,
-  through file sinks, whose commit log makes every micro-batch land exactly
-  once across stops and restarts.
+  through a file sink partitioned by kind, whose commit log makes every
+  micro-batch land exactly once across stops and restarts.
 * `questions`: running answers (line count, a team's match counts and
   scorers, the earliest goals) kept up to date per micro-batch. Each
   micro-batch writes a complete snapshot of the answer to its own folder,

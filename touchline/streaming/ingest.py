@@ -1,79 +1,9 @@
-"""Landing lines as loaded rows: valid lines parsed, short lines quarantined.
+"""Streaming ingestion: landed rows of arriving lines through an exactly-once file sink."""
 
-Both kinds go to one landed dataset, partitioned by `kind` (`table` or
-`quarantine`), so one pass over the lines writes both. Table rows carry the
-nine parsed fields; quarantine rows carry the raw line. Readers select a kind
-and its columns.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.schema import APPEARANCE_COLUMNS, FIELD_COUNT
-
-KIND = "kind"
-TABLE_KIND = "table"
-QUARANTINE_KIND = "quarantine"
-
-TABLE_COLUMNS = ("line_id", *APPEARANCE_COLUMNS, "file_name", "line_no", "loaded_at")
-QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "loaded_at", "line")
-
-LANDED_SCHEMA = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        *[T.StructField(c, T.StringType()) for c in APPEARANCE_COLUMNS],
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("loaded_at", T.TimestampType()),
-        T.StructField("line", T.StringType()),
-        T.StructField(KIND, T.StringType()),
-    ]
-)
-
-
-def landed_rows(lines: DataFrame) -> DataFrame:
-    """One row per line: parsed fields for valid lines, the raw line for short ones.
-
-    The line is split once, in its own projection; the conditional field
-    projections then read the array (Spark does not share a subexpression
-    that only occurs inside conditional branches).
-    """
-    split = lines.select(
-        "line_id", "file_name", "line_no", "loaded_at", "line", F.split(F.col("line"), ",", -1).alias("_parts")
-    )
-    valid = F.size("_parts") >= FIELD_COUNT
-    fields: list[Column] = [
-        F.when(valid, F.try_element_at("_parts", F.lit(i + 1))).alias(c) for i, c in enumerate(APPEARANCE_COLUMNS)
-    ]
-    return split.select(
-        "line_id",
-        *fields,
-        "file_name",
-        "line_no",
-        "loaded_at",
-        F.when(~valid, F.col("line")).alias("line"),
-        F.when(valid, F.lit(TABLE_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias(KIND),
-    )
-
-
-def loaded_rows(lines: DataFrame) -> DataFrame:
-    """The appearance-table rows of the valid lines."""
-    return landed_rows(lines).filter(F.col(KIND) == TABLE_KIND).select(*TABLE_COLUMNS)
-
-
-def quarantined_rows(lines: DataFrame) -> DataFrame:
-    """The short lines, unchanged."""
-    return landed_rows(lines).filter(F.col(KIND) == QUARANTINE_KIND).select(*QUARANTINE_COLUMNS)
-
-
-def table_of(landed: DataFrame) -> DataFrame:
-    return landed.filter(F.col(KIND) == TABLE_KIND).select(*TABLE_COLUMNS)
-
-
-def quarantine_of(landed: DataFrame) -> DataFrame:
-    return landed.filter(F.col(KIND) == QUARANTINE_KIND).select(*QUARANTINE_COLUMNS)
+from touchline.operators.ingest import KIND, LANDED_SCHEMA, landed_rows
 
 
 def start_ingest(lines: DataFrame, landed: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -98,13 +28,3 @@ def start_ingest(lines: DataFrame, landed: str, checkpoint: str, trigger: dict |
 def read_landed(spark: SparkSession, landed: str) -> DataFrame:
     """The landed rows of a streaming sink folder (committed files only)."""
     return spark.read.schema(LANDED_SCHEMA).parquet(landed)
-
-
-# DuckDB restatement of the loaded table: one row per line with nine or more fields.
-INGESTED_ROWS_SQL = """
-SELECT line_id, s[1] AS round_id, s[2] AS match_id, s[3] AS team, s[4] AS coach, s[5] AS lineup,
-       s[6] AS shirt_number, s[7] AS player_name, s[8] AS position, s[9] AS event,
-       file_name, line_no, timezone('UTC', loaded_at) AS loaded_at
-FROM (SELECT *, string_split(line, ',') AS s FROM appearance_lines) WHERE len(s) >= 9
-"""
-
