@@ -2,7 +2,7 @@
 
 Two readings of the event string exist side by side:
 
-* The row-level reading the original questions use: a row "contains a goal"
+* The row-level reading the report questions use: a row "contains a goal"
   when the upper-case letter G occurs anywhere in it (so an own goal `OG11'`
   qualifies), the goal-marker count is the number of G characters, and the
   minute key is every ASCII digit of the string run together (`G3' G45'`

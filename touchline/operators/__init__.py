@@ -3,7 +3,7 @@
 Each function takes the input DataFrame(s) and parameters and returns a lazy
 DataFrame; nothing is collected. Modules:
 
-    questions   the seven questions of the original report job and the row
+    questions   the seven questions of the report job and the row
                 sets behind them
     tokens      token-level event statistics
     profiles    the questions over all teams and players at once, skew and

@@ -1,7 +1,7 @@
 """The seven questions of the report job, and the row sets behind them.
 
-The answers keep the original job's exact semantics, which differ from what
-their names suggest:
+The answers have exact row-level semantics, which differ from what their
+names suggest:
 
 * "Matches" are appearance rows: repeated rows and both lineup values count,
   and players are identified by exact name only, so namesakes merge.
