@@ -199,13 +199,16 @@ def test_questions_store_and_print(spark, sf0001, scratch, capsys):
 
     target = os.path.join(scratch, "scorers")
     once = rows_of(pq.team_scorers(spark, sf0001, target=target))
+    capsys.readouterr()
     pq.team_scorers(spark, sf0001, target=target, console=True)
-    back = read_target(spark, target, "PlayerName string, GoalsScored bigint", "json")
-    assert sorted(once + once, key=repr) == rows_of(back)
-    printed = capsys.readouterr().out
-    assert printed.startswith("Goals of BRA players saved:") and '"GoalsScored"' in printed
+    printed = capsys.readouterr().out.splitlines()
+    back = rows_of(read_target(spark, target, "PlayerName string, GoalsScored bigint", "json"))
+    assert back == sorted(once + once, key=repr), (len(back), len(once))
+    assert printed[0] == "Goals of BRA players saved:", printed[:3]
+    assert len(printed) == 1 + len(once) and all('"GoalsScored"' in x for x in printed[1:]), printed[:3]
     pq.line_count(spark, sf0001, console=True)
-    assert capsys.readouterr().out.startswith("Line Number: ")
+    counted = capsys.readouterr().out.splitlines()
+    assert len(counted) == 1 and counted[0].startswith("Line Number: "), counted
     empty = os.path.join(scratch, "empty")
     assert pq.exact_goal_matches(spark, sf0001, n=99, target=empty).count() == 0
     assert read_target(spark, empty, "PlayerName string, Event string", "json").count() == 0
