@@ -1,4 +1,4 @@
-"""Event expressions against plain-Python versions on random event strings."""
+"""Properties on random inputs: event expressions and duplicate-file detection against plain Python."""
 
 import re
 
@@ -72,3 +72,39 @@ def test_tokens_match_python(spark, batch):
         got.setdefault(r["i"], []).append((r["p"], (r["c"], r["m"], r["a"])))
     for i, e in enumerate(batch):
         assert [t for _, t in sorted(got.get(i, []))] == python_tokens(e)
+
+
+file_sets = st.lists(
+    st.tuples(
+        st.lists(st.sampled_from(["h", "a,1", "b,2", ""]), min_size=1, max_size=4),
+        st.integers(min_value=1, max_value=3),
+        st.booleans(),
+    ),
+    min_size=1,
+    max_size=7,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(files=file_sets)
+def test_duplicate_files_match_brute_force(spark, files):
+    # Invented landing files: contents, arrival day and whether line numbers have gaps.
+    import datetime as dt
+
+    from touchline.operators.landing import duplicate_files
+    from touchline.schema import LINE_SCHEMA
+
+    rows, info = [], {}
+    for i, (lines, day, gaps) in enumerate(files):
+        name = f"f{i}"
+        at = dt.datetime(2026, 5, day, tzinfo=dt.timezone.utc)
+        info[name] = (tuple(lines), at)
+        for j, text in enumerate(lines):
+            rows.append((len(rows) + 1, name, (2 * j + 3) if gaps else (j + 1), at, text))
+    expected = set()
+    for x in info:
+        for y in info:
+            if x != y and info[x][0] == info[y][0] and (info[x][1], x) < (info[y][1], y):
+                expected.add((x, y, len(info[x][0])))
+    got = {tuple(r) for r in duplicate_files(spark.createDataFrame(rows, LINE_SCHEMA)).collect()}
+    assert got == expected
