@@ -175,3 +175,19 @@ def test_team_goal_timing_intervals(spark):
     )
     got = {r["Interval"]: r["Goals"] for r in tk.team_goal_timing(a).collect()}
     assert got == {1: 2, 2: 1, 3: 1, 6: 1, 7: 2}
+
+
+def test_token_counts_without_ansi_mode(spark):
+    a = spark.createDataFrame(
+        [("1", "7", "T", "P", None), ("1", "7", "T", "P", "G1' Y2'"), ("1", "8", "T", "Q", "")],
+        "round_id string, match_id string, team string, player_name string, event string",
+    )
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        goals = sorted(tuple(r) for r in tk.match_team_goals(a).collect())
+        cards = [tuple(r) for r in tk.card_totals(a).collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert goals == [("7", "T", 1, 2), ("8", "T", 0, 1)]
+    assert cards == [("T", "1", 1, 0, 0)]

@@ -97,7 +97,9 @@ def token_added(token="token") -> Column:
 def goal_token_count(event="event", code: str = GOAL_CODE) -> Column:
     """Number of tokens whose code is exactly `code`, without exploding the row.
 
-    Null for a null event, 0 for an event without such tokens.
+    Null for a null event (whatever the session's legacy `size(null)`
+    setting), 0 for an event without such tokens.
     """
-    codes = F.regexp_extract_all(_col(event), F.lit(TOKEN_PATTERN), 1)
-    return F.size(F.filter(codes, lambda c: c == code))
+    e = _col(event)
+    codes = F.regexp_extract_all(e, F.lit(TOKEN_PATTERN), 1)
+    return F.when(e.isNotNull(), F.size(F.filter(codes, lambda c: c == code)))

@@ -223,11 +223,14 @@ def card_totals(a: DataFrame) -> DataFrame:
     rows are not exploded. Pairs without a card are absent.
     """
     codes = F.regexp_extract_all(F.col("event"), F.lit(TOKEN_PATTERN), 1)
+
     def count_of(code: str):
         return F.size(F.filter(codes, lambda c: c == code))
 
     counts = [count_of(code) for code in CARD_CODES]
-    per_row = a.select("team", "round_id", *[c.alias(n) for c, n in zip(counts, ("y", "rsy", "r"))])
+    per_row = a.filter(F.col("event").isNotNull()).select(
+        "team", "round_id", *[c.alias(n) for c, n in zip(counts, ("y", "rsy", "r"))]
+    )
     return (
         per_row.filter((F.col("y") + F.col("rsy") + F.col("r")) > 0)
         .groupBy(F.col("team").alias("Team"), F.col("round_id").alias("RoundId"))
