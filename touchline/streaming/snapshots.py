@@ -18,6 +18,11 @@ def snapshot_path(target: str, batch_id: int) -> str:
 
 
 def _complete_batches(spark: SparkSession, target: str) -> list[int]:
+    """Batch ids of the snapshots holding a `_SUCCESS` marker, oldest first.
+
+    Spark's readers skip files whose names start with `_`, so the markers are
+    listed through the Hadoop file system of the target's path.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(target)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
