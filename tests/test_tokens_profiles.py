@@ -191,3 +191,23 @@ def test_token_counts_without_ansi_mode(spark):
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert goals == [("7", "T", 1, 2), ("8", "T", 0, 1)]
     assert cards == [("T", "1", 1, 0, 0)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_substitution_summary_matches_sql(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
+    assert rows_of(tk.substitution_summary(a)) == duck_rows(duck(tables), tk.SUBSTITUTION_SUMMARY_SQL)
+
+
+def test_substitution_summary_example(spark):
+    a = spark.createDataFrame(
+        [
+            ("1", "5", "T", "A", "O60' G70'"),
+            ("1", "5", "T", "B", "I60'"),
+            ("1", "5", "T", "C", "I85+2' i90'"),
+            ("1", "5", "U", "D", "G1'"),
+        ],
+        "round_id string, match_id string, team string, player_name string, event string",
+    )
+    assert [tuple(r) for r in tk.substitution_summary(a).collect()] == [("5", "T", 2, 1, 60, 85)]

@@ -291,3 +291,35 @@ TEAM_GOAL_TIMING_SQL = (
 SELECT t || '' AS Team, iv AS "Interval", g AS Goals, g / sum(g) OVER (PARTITION BY t) AS Share FROM per
 """
 )
+
+
+# Substitution codes: player brought in, player taken off.
+SUB_IN_CODE = "I"
+SUB_OUT_CODE = "O"
+
+
+def substitution_summary(a: DataFrame) -> DataFrame:
+    """Substitutions per (match_id, team): players in, players out, first and last minute.
+
+    Built from the I and O tokens of the rows; pairs without a substitution
+    are absent. Minutes are the tokens' minutes, added time ignored.
+    """
+    subs = _exploded(a, "match_id", "team").filter(F.col("code").isin(SUB_IN_CODE, SUB_OUT_CODE))
+    return subs.groupBy(F.col("match_id").alias("MatchId"), F.col("team").alias("Team")).agg(
+        F.count_if(F.col("code") == SUB_IN_CODE).alias("SubsIn"),
+        F.count_if(F.col("code") == SUB_OUT_CODE).alias("SubsOut"),
+        F.min("minute").alias("FirstMinute"),
+        F.max("minute").alias("LastMinute"),
+    )
+
+
+SUBSTITUTION_SUMMARY_SQL = (
+    _TOKENS_SQL
+    + """
+SELECT match_id AS MatchId, team || '' AS Team,
+       count(*) FILTER (WHERE code = 'I') AS SubsIn,
+       count(*) FILTER (WHERE code = 'O') AS SubsOut,
+       min(minute) AS FirstMinute, max(minute) AS LastMinute
+FROM tokens WHERE code IN ('I', 'O') GROUP BY match_id, team
+"""
+)

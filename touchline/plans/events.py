@@ -110,3 +110,8 @@ def card_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_goal_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Goals per team and 15-minute interval of play."""
     return tk.team_goal_timing(read_appearances(spark, tables_dir))
+
+
+def substitution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Substitutions per match and team."""
+    return tk.substitution_summary(read_appearances(spark, tables_dir))
