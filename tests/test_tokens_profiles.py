@@ -211,3 +211,10 @@ def test_substitution_summary_example(spark):
         "round_id string, match_id string, team string, player_name string, event string",
     )
     assert [tuple(r) for r in tk.substitution_summary(a).collect()] == [("5", "T", 2, 1, 60, 85)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_coach_records_match_sql(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
+    assert rows_of(tk.coach_records(a)) == duck_rows(duck(tables), tk.COACH_RECORDS_SQL)

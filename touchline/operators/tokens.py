@@ -323,3 +323,40 @@ SELECT match_id AS MatchId, team || '' AS Team,
 FROM tokens WHERE code IN ('I', 'O') GROUP BY match_id, team
 """
 )
+
+
+def coach_records(a: DataFrame) -> DataFrame:
+    """Per coach value: distinct matches and teams, rows, goal tokens and cards.
+
+    Coaches compare exactly, as listed on the rows; a null coach forms its own
+    row. Matches and Teams count distinct non-null values. Goals counts goal
+    tokens and Cards the yellow, second-yellow and red tokens of the coach's
+    rows, counted per row before the aggregation.
+    """
+    codes = F.regexp_extract_all(F.col("event"), F.lit(TOKEN_PATTERN), 1)
+    goals = F.size(F.filter(codes, lambda c: c == GOAL_CODE))
+    cards = F.size(F.filter(codes, lambda c: c.isin(*CARD_CODES)))
+    per_row = a.select(
+        "coach",
+        "match_id",
+        "team",
+        F.when(F.col("event").isNotNull(), goals).alias("g"),
+        F.when(F.col("event").isNotNull(), cards).alias("c"),
+    )
+    return per_row.groupBy(F.col("coach").alias("Coach")).agg(
+        F.count_distinct("match_id").alias("Matches"),
+        F.count_distinct("team").alias("Teams"),
+        F.count(F.lit(1)).alias("Rows"),
+        F.coalesce(F.sum("g"), F.lit(0)).cast("bigint").alias("Goals"),
+        F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("Cards"),
+    )
+
+
+COACH_RECORDS_SQL = r"""
+SELECT coach AS Coach, count(DISTINCT match_id) AS Matches, count(DISTINCT team) AS Teams, count(*) AS "Rows",
+       CAST(coalesce(sum(len(list_filter(regexp_extract_all(event, '([A-Z]+)([0-9]+)(?:\+([0-9]+))?', 1),
+                                         lambda c: c = 'G'))), 0) AS BIGINT) AS Goals,
+       CAST(coalesce(sum(len(list_filter(regexp_extract_all(event, '([A-Z]+)([0-9]+)(?:\+([0-9]+))?', 1),
+                                         lambda c: c IN ('Y', 'RSY', 'R')))), 0) AS BIGINT) AS Cards
+FROM appearances GROUP BY coach
+"""

@@ -115,3 +115,8 @@ def team_goal_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def substitution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Substitutions per match and team."""
     return tk.substitution_summary(read_appearances(spark, tables_dir))
+
+
+def coach_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches, teams, rows, goals and cards per coach."""
+    return tk.coach_records(read_appearances(spark, tables_dir))
