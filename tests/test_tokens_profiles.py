@@ -218,3 +218,12 @@ def test_coach_records_match_sql(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     assert rows_of(tk.coach_records(a)) == duck_rows(duck(tables), tk.COACH_RECORDS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lineup_checks_match_sql(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
+    got = rows_of(pr.lineup_checks(a))
+    assert got == duck_rows(duck(tables), pr.LINEUP_CHECKS_SQL)
+    assert any(r[-1] for r in got) and not all(r[-1] for r in got)

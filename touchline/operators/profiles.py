@@ -197,3 +197,45 @@ def approx_distinct_players_per_team(a: DataFrame, rsd: float = 0.01) -> DataFra
         F.approx_count_distinct("player_name", rsd).cast("double").alias("Players"),
         F.count(F.lit(1)).alias("Rows"),
     )
+
+
+# A regular team listing for one match: eleven starters and one captain.
+STARTERS_PER_TEAM = 11
+CAPTAINS_PER_TEAM = 1
+
+
+def lineup_checks(a: DataFrame) -> DataFrame:
+    """Per (match_id, team): starters, bench, goalkeepers, captains, rows and a regularity flag.
+
+    Starters have lineup `S` and bench players `N`; goalkeepers have position
+    `GK` and captains `C`. Regular is true when the listing has exactly eleven
+    starters and one captain. Values compare exactly; repeated rows count
+    again, so a repeated listing shows up as irregular.
+    """
+    return (
+        a.groupBy(F.col("match_id").alias("MatchId"), F.col("team").alias("Team"))
+        .agg(
+            F.count_if(F.col("lineup") == "S").alias("Starters"),
+            F.count_if(F.col("lineup") == "N").alias("Bench"),
+            F.count_if(F.col("position") == "GK").alias("Keepers"),
+            F.count_if(F.col("position") == "C").alias("Captains"),
+            F.count(F.lit(1)).alias("Rows"),
+        )
+        .withColumn(
+            "Regular",
+            (F.col("Starters") == STARTERS_PER_TEAM) & (F.col("Captains") == CAPTAINS_PER_TEAM),
+        )
+    )
+
+
+LINEUP_CHECKS_SQL = """
+SELECT *, (Starters = 11 AND Captains = 1) AS Regular FROM (
+  SELECT match_id AS MatchId, team || '' AS Team,
+         count(*) FILTER (WHERE lineup = 'S') AS Starters,
+         count(*) FILTER (WHERE lineup = 'N') AS Bench,
+         count(*) FILTER (WHERE position = 'GK') AS Keepers,
+         count(*) FILTER (WHERE position = 'C') AS Captains,
+         count(*) AS "Rows"
+  FROM appearances GROUP BY match_id, team
+)
+"""

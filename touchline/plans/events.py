@@ -120,3 +120,8 @@ def substitution_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coach_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches, teams, rows, goals and cards per coach."""
     return tk.coach_records(read_appearances(spark, tables_dir))
+
+
+def lineup_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Starters, bench, keepers and captains per match and team."""
+    return pr.lineup_checks(read_appearances(spark, tables_dir))
