@@ -215,6 +215,7 @@ def test_questions_store_and_print(spark, sf0001, scratch, capsys):
 
 
 def test_player_match_counts_from_a_name_table(spark, golden):
+    # An invented name table with a repeat, an absent name and a case variant.
     names = spark.createDataFrame([("MESSI",), ("NOBODY",), ("MESSI",), ("Messi",)], "PlayerName string")
     assert sorted(map(tuple, q.player_match_counts(golden, names).collect())) == [
         ("MESSI", 3),

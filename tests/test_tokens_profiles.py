@@ -72,6 +72,7 @@ def test_event_tokens_match_python_tokenizer(spark, data_root):
 
 
 def test_token_examples(spark):
+    # Invented event strings covering added time, own goals, lower case and overlong minutes.
     a = spark.createDataFrame(
         [
             ("1", "1", "T", "P", "G90+2'"),
@@ -169,6 +170,7 @@ def test_team_goal_timing_matches_sql(spark, data_root, scale):
 
 
 def test_team_goal_timing_intervals(spark):
+    # An invented event with goals at interval edges, in added time and in extra time.
     a = spark.createDataFrame(
         [("1", "1", "T", "P", "G0' G15' G16' G45+2' G90' G91' G120+1'")],
         "round_id string, match_id string, team string, player_name string, event string",
@@ -178,6 +180,7 @@ def test_team_goal_timing_intervals(spark):
 
 
 def test_token_counts_without_ansi_mode(spark):
+    # Invented rows, one with a null event.
     a = spark.createDataFrame(
         [("1", "7", "T", "P", None), ("1", "7", "T", "P", "G1' Y2'"), ("1", "8", "T", "Q", "")],
         "round_id string, match_id string, team string, player_name string, event string",
@@ -201,6 +204,7 @@ def test_substitution_summary_matches_sql(spark, data_root, scale):
 
 
 def test_substitution_summary_example(spark):
+    # Invented rows: a substitution pair, a late one in added time and a lower-case code.
     a = spark.createDataFrame(
         [
             ("1", "5", "T", "A", "O60' G70'"),
