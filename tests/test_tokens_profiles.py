@@ -231,3 +231,10 @@ def test_lineup_checks_match_sql(spark, data_root, scale):
     got = rows_of(pr.lineup_checks(a))
     assert got == duck_rows(duck(tables), pr.LINEUP_CHECKS_SQL)
     assert any(r[-1] for r in got) and not all(r[-1] for r in got)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_player_career_span_matches_sql(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
+    assert rows_of(pr.player_career_span(a)) == duck_rows(duck(tables), pr.PLAYER_CAREER_SPAN_SQL)

@@ -239,3 +239,32 @@ SELECT *, (Starters = 11 AND Captains = 1) AS Regular FROM (
   FROM appearances GROUP BY match_id, team
 )
 """
+
+
+def player_career_span(a: DataFrame) -> DataFrame:
+    """Per non-null (player_name, team): first and last round, distinct rounds and matches, rows.
+
+    Rounds are read as numbers; a round_id that is not a number (a header row)
+    is left out of FirstRound and LastRound but its row still counts. A long
+    span with few rounds points at namesakes rather than one long career.
+    """
+    round_number = F.col("round_id").try_cast("bigint")
+    return (
+        a.filter(F.col("player_name").isNotNull())
+        .groupBy(F.col("player_name").alias("PlayerName"), F.col("team").alias("Team"))
+        .agg(
+            F.min(round_number).alias("FirstRound"),
+            F.max(round_number).alias("LastRound"),
+            F.count_distinct("round_id").alias("Rounds"),
+            F.count_distinct("match_id").alias("Matches"),
+            F.count(F.lit(1)).alias("Rows"),
+        )
+    )
+
+
+PLAYER_CAREER_SPAN_SQL = """
+SELECT player_name AS PlayerName, team || '' AS Team,
+       min(try_cast(round_id AS BIGINT)) AS FirstRound, max(try_cast(round_id AS BIGINT)) AS LastRound,
+       count(DISTINCT round_id) AS Rounds, count(DISTINCT match_id) AS Matches, count(*) AS "Rows"
+FROM appearances WHERE player_name IS NOT NULL GROUP BY player_name, team
+"""

@@ -125,3 +125,8 @@ def coach_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lineup_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Starters, bench, keepers and captains per match and team."""
     return pr.lineup_checks(read_appearances(spark, tables_dir))
+
+
+def player_career_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last round, rounds, matches and rows per player and team."""
+    return pr.player_career_span(read_appearances(spark, tables_dir))
