@@ -238,3 +238,12 @@ def test_player_career_span_matches_sql(spark, data_root, scale):
     tables = os.path.join(data_root, scale)
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     assert rows_of(pr.player_career_span(a)) == duck_rows(duck(tables), pr.PLAYER_CAREER_SPAN_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_penalty_conversion_matches_sql(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
+    got = rows_of(tk.penalty_conversion(a))
+    assert got == duck_rows(duck(tables), tk.PENALTY_CONVERSION_SQL)
+    assert got

@@ -360,3 +360,43 @@ SELECT coach AS Coach, count(DISTINCT match_id) AS Matches, count(DISTINCT team)
                                          lambda c: c IN ('Y', 'RSY', 'R')))), 0) AS BIGINT) AS Cards
 FROM appearances GROUP BY coach
 """
+
+
+# Penalty codes: penalty scored, penalty missed.
+PENALTY_CODE = "P"
+MISSED_PENALTY_CODE = "MP"
+
+
+def penalty_conversion(a: DataFrame) -> DataFrame:
+    """Penalties scored (P) and missed (MP) per (team, player_name), with the conversion rate.
+
+    Counted per row from the event codes and then summed; pairs without a
+    penalty are absent. Rate is Scored / (Scored + Missed).
+    """
+    codes = F.regexp_extract_all(F.col("event"), F.lit(TOKEN_PATTERN), 1)
+
+    def count_of(code: str):
+        return F.size(F.filter(codes, lambda c: c == code))
+
+    per_row = a.filter(F.col("event").isNotNull()).select(
+        "team", "player_name", count_of(PENALTY_CODE).alias("p"), count_of(MISSED_PENALTY_CODE).alias("mp")
+    )
+    return (
+        per_row.filter((F.col("p") + F.col("mp")) > 0)
+        .groupBy(F.col("team").alias("Team"), F.col("player_name").alias("PlayerName"))
+        .agg(F.sum("p").cast("bigint").alias("Scored"), F.sum("mp").cast("bigint").alias("Missed"))
+        .withColumn("Rate", F.col("Scored") / (F.col("Scored") + F.col("Missed")))
+    )
+
+
+PENALTY_CONVERSION_SQL = (
+    _TOKENS_SQL
+    + """
+SELECT Team, PlayerName, Scored, Missed, Scored / (Scored + Missed) AS Rate FROM (
+  SELECT team || '' AS Team, player_name AS PlayerName,
+         count(*) FILTER (WHERE code = 'P') AS Scored,
+         count(*) FILTER (WHERE code = 'MP') AS Missed
+  FROM tokens WHERE code IN ('P', 'MP') GROUP BY team, player_name
+)
+"""
+)

@@ -130,3 +130,8 @@ def lineup_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_career_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last round, rounds, matches and rows per player and team."""
     return pr.player_career_span(read_appearances(spark, tables_dir))
+
+
+def penalty_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Penalties scored and missed per team and player."""
+    return tk.penalty_conversion(read_appearances(spark, tables_dir))
