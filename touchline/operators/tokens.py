@@ -400,3 +400,38 @@ SELECT Team, PlayerName, Scored, Missed, Scored / (Scored + Missed) AS Rate FROM
 )
 """
 )
+
+
+OWN_GOAL_CODE = "OG"
+
+
+def match_scores(a: DataFrame) -> DataFrame:
+    """Score per (match_id, team): its goal tokens plus the own goals of the other team values.
+
+    Goals counts G tokens and OwnGoals OG tokens in the rows of the pair.
+    Score adds to Goals the own goals of every other team value of the same
+    match, taken as the match's own-goal total minus the pair's own, which
+    a window over the per-team rows of each match gives without pairing teams.
+    Nulls form their own values; pairs are those with at least one row.
+    """
+    per_team = a.groupBy(F.col("match_id").alias("MatchId"), F.col("team").alias("Team")).agg(
+        F.coalesce(F.sum(goal_token_count("event")), F.lit(0)).cast("bigint").alias("Goals"),
+        F.coalesce(F.sum(goal_token_count("event", OWN_GOAL_CODE)), F.lit(0)).cast("bigint").alias("OwnGoals"),
+    )
+    match_own_goals = F.sum("OwnGoals").over(Window.partitionBy("MatchId"))
+    return per_team.withColumn("Score", F.col("Goals") + match_own_goals - F.col("OwnGoals"))
+
+
+MATCH_SCORES_SQL = r"""
+WITH per_team AS (
+  SELECT match_id, team,
+         CAST(coalesce(sum(len(list_filter(regexp_extract_all(event, '([A-Z]+)([0-9]+)(?:\+([0-9]+))?', 1),
+                                           lambda c: c = 'G'))), 0) AS BIGINT) AS g,
+         CAST(coalesce(sum(len(list_filter(regexp_extract_all(event, '([A-Z]+)([0-9]+)(?:\+([0-9]+))?', 1),
+                                           lambda c: c = 'OG'))), 0) AS BIGINT) AS og
+  FROM appearances GROUP BY match_id, team
+)
+SELECT match_id AS MatchId, team || '' AS Team, g AS Goals, og AS OwnGoals,
+       CAST(g + sum(og) OVER (PARTITION BY match_id) - og AS BIGINT) AS Score
+FROM per_team
+"""
