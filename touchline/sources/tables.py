@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.schema import TOURNAMENT_SCHEMA
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table `name` inside a tables folder."""
@@ -19,5 +21,5 @@ def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_tournaments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tournament summary, one row per edition."""
-    return spark.read.parquet(table_path(tables_dir, "tournaments"))
+    """The tournament summary, one row per edition, read with its declared schema."""
+    return spark.read.schema(TOURNAMENT_SCHEMA).parquet(table_path(tables_dir, "tournaments"))
