@@ -75,3 +75,11 @@ def rows_of(df) -> list:
 
 def duck_rows(con, sql: str) -> list:
     return sorted((tuple(normalize(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+
+
+def scale_dir(data_root: str, scale: str) -> str:
+    """The table folder of one scale, skipping the test when it is absent."""
+    path = os.path.join(data_root, scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"{scale} tables are not present")
+    return path

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import duck, duck_rows, rows_of
+from conftest import duck, duck_rows, rows_of, scale_dir
 
 from touchline.functions.events import goal_marks, has_goal, minute_key
 from touchline.operators import questions as q
@@ -160,9 +160,7 @@ SQL_PARITY = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", SQL_PARITY, ids=[n for n, _ in SQL_PARITY])
 def test_matches_sql(spark, data_root, scale, name, sql):
-    tables = os.path.join(data_root, scale)
-    if not os.path.isdir(tables):
-        pytest.skip(f"{scale} not present")
+    tables = scale_dir(data_root, scale)
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     df = getattr(q, name)(a)
     assert rows_of(df) == duck_rows(duck(tables), sql)

@@ -6,7 +6,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import duck, duck_rows, rows_of
+from conftest import duck, duck_rows, rows_of, scale_dir
 
 from touchline.functions.names import fold_text
 from touchline.operators import profiles as pr
@@ -35,9 +35,7 @@ SQL_PARITY = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", SQL_PARITY, ids=[f.__name__ for f, _ in SQL_PARITY])
 def test_matches_sql(spark, data_root, scale, fn, sql):
-    tables = os.path.join(data_root, scale)
-    if not os.path.isdir(tables):
-        pytest.skip(f"{scale} not present")
+    tables = scale_dir(data_root, scale)
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     assert rows_of(fn(a)) == duck_rows(duck(tables), sql)
 
@@ -57,7 +55,7 @@ def brute_tokens(event):
 
 
 def test_event_tokens_match_python_tokenizer(spark, data_root):
-    tables = os.path.join(data_root, "odd")
+    tables = scale_dir(data_root, "odd")
     path = os.path.join(tables, "appearances.parquet")
     events = pq.read_table(path, columns=["event"]).column("event").to_pylist()
     expected = collections.Counter(
@@ -113,7 +111,7 @@ def test_approx_quantiles_rank_error(spark, sf001):
 
 
 def test_approx_distinct_within_ten_percent(spark, data_root):
-    tables = os.path.join(data_root, "odd")
+    tables = scale_dir(data_root, "odd")
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     exact = {
         t: (d, n)
@@ -129,7 +127,7 @@ def test_approx_distinct_within_ten_percent(spark, data_root):
 
 
 def test_name_case_variants_brute_force(spark, data_root):
-    tables = os.path.join(data_root, "odd")
+    tables = scale_dir(data_root, "odd")
     path = os.path.join(tables, "appearances.parquet")
     names = [n for n in pq.read_table(path, columns=["player_name"]).column("player_name").to_pylist() if n is not None]
     spellings = collections.defaultdict(set)
@@ -152,14 +150,14 @@ def test_earliest_goals_per_team_plans_group_limit(spark, sf001):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_card_totals_match_sql(spark, data_root, scale):
-    tables = os.path.join(data_root, scale)
+    tables = scale_dir(data_root, scale)
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     assert rows_of(tk.card_totals(a)) == duck_rows(duck(tables), tk.CARD_TOTALS_SQL)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_team_goal_timing_matches_sql(spark, data_root, scale):
-    tables = os.path.join(data_root, scale)
+    tables = scale_dir(data_root, scale)
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     got = rows_of(tk.team_goal_timing(a))
     assert got == duck_rows(duck(tables), tk.TEAM_GOAL_TIMING_SQL)
@@ -198,7 +196,7 @@ def test_token_counts_without_ansi_mode(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_substitution_summary_matches_sql(spark, data_root, scale):
-    tables = os.path.join(data_root, scale)
+    tables = scale_dir(data_root, scale)
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     assert rows_of(tk.substitution_summary(a)) == duck_rows(duck(tables), tk.SUBSTITUTION_SUMMARY_SQL)
 
@@ -219,14 +217,14 @@ def test_substitution_summary_example(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_coach_records_match_sql(spark, data_root, scale):
-    tables = os.path.join(data_root, scale)
+    tables = scale_dir(data_root, scale)
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     assert rows_of(tk.coach_records(a)) == duck_rows(duck(tables), tk.COACH_RECORDS_SQL)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_lineup_checks_match_sql(spark, data_root, scale):
-    tables = os.path.join(data_root, scale)
+    tables = scale_dir(data_root, scale)
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     got = rows_of(pr.lineup_checks(a))
     assert got == duck_rows(duck(tables), pr.LINEUP_CHECKS_SQL)
@@ -235,14 +233,14 @@ def test_lineup_checks_match_sql(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_player_career_span_matches_sql(spark, data_root, scale):
-    tables = os.path.join(data_root, scale)
+    tables = scale_dir(data_root, scale)
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     assert rows_of(pr.player_career_span(a)) == duck_rows(duck(tables), pr.PLAYER_CAREER_SPAN_SQL)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_penalty_conversion_matches_sql(spark, data_root, scale):
-    tables = os.path.join(data_root, scale)
+    tables = scale_dir(data_root, scale)
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     got = rows_of(tk.penalty_conversion(a))
     assert got == duck_rows(duck(tables), tk.PENALTY_CONVERSION_SQL)
@@ -251,7 +249,7 @@ def test_penalty_conversion_matches_sql(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_match_scores_match_sql(spark, data_root, scale):
-    tables = os.path.join(data_root, scale)
+    tables = scale_dir(data_root, scale)
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     assert rows_of(tk.match_scores(a)) == duck_rows(duck(tables), tk.MATCH_SCORES_SQL)
 
@@ -273,7 +271,7 @@ def test_match_scores_credit_own_goals(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_round_standings_match_sql(spark, data_root, scale):
-    tables = os.path.join(data_root, scale)
+    tables = scale_dir(data_root, scale)
     a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
     assert rows_of(tk.round_standings(a)) == duck_rows(duck(tables), tk.ROUND_STANDINGS_SQL)
 
