@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import duck, duck_rows, rows_of, scale_dir
+from table_helpers import duck, duck_rows, rows_of, scale_dir
 
 from touchline.functions.events import goal_marks, has_goal, minute_key
 from touchline.operators import questions as q

@@ -6,7 +6,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import duck, duck_rows, rows_of, scale_dir
+from table_helpers import duck, duck_rows, rows_of, scale_dir
 
 from touchline.functions.names import fold_text
 from touchline.operators import profiles as pr

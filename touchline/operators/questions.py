@@ -52,7 +52,7 @@ def player_match_counts(a: DataFrame, players: Iterable[str] | DataFrame = ("MES
     else:
         names = list(dict.fromkeys(players))
         wanted = literal_rows(a.sparkSession, "PlayerName", names)
-        counts = F.broadcast(
+        counts = (
             a.filter(F.col("player_name").isin(names))
             .groupBy(F.col("player_name").alias("PlayerName"))
             .agg(F.count(F.lit(1)).alias("MatchCount"))

@@ -14,7 +14,7 @@ def load_tournament_summary(t: DataFrame) -> DataFrame:
     """
     att = F.col("attendance")
     digits = F.regexp_replace(att, r"\.", "")
-    ok = att.rlike(r"^[0-9.]*[0-9][0-9.]*$")
+    ok = att.rlike(r"^[0-9.]*[0-9][0-9.]*\z")
     names = [f.name for f in TOURNAMENT_SCHEMA.fields if f.name != "attendance"]
     return t.select(*names, F.when(ok, digits.try_cast("bigint")).alias("attendance"))
 

@@ -1,27 +1,27 @@
 """Where jobs put what they write: under the session's shared folder.
 
 The shared folder is `spark.checkpoint.dir`, the location a cluster names for
-data every executor and the driver can reach. A local session without one
-gets a fresh temporary folder, which only a single machine can share.
+data that every executor and the driver can reach.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared folder, from `spark.checkpoint.dir`."""
+    """The session's shared folder: `spark.checkpoint.dir`, or the checkpoint folder set on its context."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="touchline-")
-        spark.sparkContext.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
-    raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return folder.rstrip("/")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, asked through the Hadoop file system API."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def new_folder(spark: SparkSession, kind: str) -> str:

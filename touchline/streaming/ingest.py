@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.sources.lines import short_lines
 from touchline.operators.ingest import KIND, LANDED_SCHEMA, landed_rows
 
 
@@ -25,6 +26,18 @@ def start_ingest(lines: DataFrame, landed: str, checkpoint: str, trigger: dict |
     )
 
 
+def start_quarantine(lines: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land only the short lines of a stream, unchanged and each exactly once."""
+    return (
+        short_lines(lines)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "1 minute"}))
+        .start(folder)
+    )
+
+
 def read_landed(spark: SparkSession, landed: str) -> DataFrame:
     """The landed rows of a streaming sink folder (committed files only)."""
     return spark.read.schema(LANDED_SCHEMA).parquet(landed)
