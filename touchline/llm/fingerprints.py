@@ -64,7 +64,7 @@ def likeness(ours: list[str], others: list[str]) -> np.ndarray:
     quartiles = [np.stack([p[:, :-2] >> s & 3 for s in (6, 4, 2, 0)]).astype(np.int8) for p in pair]
     lengths = [(p[:, -2].astype(int) << 8 | p[:, -1]) / 200 for p in pair]
     apart = np.abs(quartiles[0] - quartiles[1]).sum((0, 2)) / BUCKETS
-    return np.clip(1 - apart / 1.25 - np.abs(lengths[0] - lengths[1]) / 40, 0, 1)
+    return np.clip(1 - apart / 1.25 - np.abs(lengths[0] - lengths[1]) / 8, 0, 1)
 
 
 def _compared(batches):

@@ -111,7 +111,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20, sam
     shape = rows.agg(F.mode(F.size("embedding"), True).alias("size"), F.max("norm").alias("norm")).first()
     rows = written(rows.where(F.size("embedding") == (shape["size"] or 0)), "vectors")
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").collect()
-    sample = np.array([row[0] for row in sample], np.float64).reshape(len(sample), -1)
+    sample = np.array([row[0] for row in sample], np.float64).reshape(len(sample), shape["size"] or 0)
     codes = learn_codes(sample, shape["norm"] or 1.0, count) if len(sample) else None
     candidates, blocks = _packed(rows.select("vec_id", "embedding"), block_rows)
     asking, _ = _packed(rows.where("asks").select("vec_id", "embedding"), 1024)

@@ -102,7 +102,7 @@ def _members(data: bytes):
                 out.append(stream.decompress(data[i : i + (1 << 16)]))
                 if stream.eof:
                     break
-            end = i + (1 << 16) - len(stream.unused_data) if stream.eof and stream.unused_data else min(i + (1 << 16), len(data))
+            end = min(i + (1 << 16), len(data)) - len(stream.unused_data)
             damage = None if stream.eof else "gzip member without end"
         except zlib.error:
             damage = "damaged gzip member"
