@@ -5,7 +5,7 @@ of all shingles are cut into more ranges than that, so similar sets agree in at
 one whole range. Sets of similar size that agree in a range form a tile:
 
 1. Documents with equal sets become one class, and only its first document goes on.
-2. Inside each tile, 128-bit parity bitmaps bound the overlap of two sets from above;
+2. Inside each tile, parity bitmaps bound the overlap of two sets from above;
    what passes is joined into a spanning forest and not into all pairs.
 3. The pairs of the forests are compared exactly, as sorted arrays. Where one fails, its
    whole cluster is compared exactly, in cells of bounded size.
@@ -24,8 +24,10 @@ from touchline.llm.workers import batch, ship_package, written
 
 _U = np.uint64
 _FEATURES = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bitmap", pa.binary()), ("keys", pa.binary())])
-_DEALT = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("sizes", pa.binary()), ("bitmaps", pa.binary()), ("keys", pa.binary()), ("whose", pa.binary())])
+_DEALT = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("sizes", pa.binary()), ("bitmaps", pa.list_(pa.binary())), ("keys", pa.binary()), ("whose", pa.binary())])
 _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+#: Tiles up to this size are compared many at a time.
+_SMALL_TILE = 64
 _SETS = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
 
 
@@ -36,7 +38,7 @@ class Similarity:
         self.percent = percent
         edges = [1]
         while edges[-1] < 1 << 40:
-            edges.append(max(edges[-1] + 1, edges[-1] * 5 // 4))
+            edges.append(max(edges[-1] + 1, edges[-1] * 8 // 5))
         self.edges = np.array(edges)
         most = 2 * (self.edges[1:] - 1) * (100 - percent) // (100 + percent)
         smallest = np.maximum(1, self.edges[:-1] * percent // 100)
@@ -101,11 +103,43 @@ def tile_keys(shingles: np.ndarray, at: np.ndarray, similarity: Similarity) -> t
     return np.concatenate(keys), np.concatenate(whose)
 
 
-def _bitmaps(shingles: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """128 parities of each set (sets x 2 words): two sets differ in at least as many shingles as bits."""
-    owner = np.repeat(np.arange(len(at) - 1) << 7, np.diff(at))
-    odd = np.bincount(owner + (mixed(shingles) >> _U(57)).astype(np.int64), minlength=len(at) - 1 << 7) & 1
-    return np.packbits(odd.astype(bool).reshape(-1, 128), axis=1).view(_U)
+def _bitmaps(shingles: np.ndarray, at: np.ndarray) -> list[bytes]:
+    """The parities of each set, at least one bit for each shingle: two sets differ in at least as many shingles as bits."""
+    out, places = [], mixed(shingles).astype(np.int64)
+    for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
+        bits = 1 << max(6, (b - a - 1).bit_length())
+        odd = np.bincount(places[a:b] & bits - 1, minlength=bits) & 1
+        out.append(np.packbits(odd.astype(bool), bitorder="little").tobytes())
+    return out
+
+
+class Parities:
+    """Bitmaps of several sets. Of two sizes, the longer is folded onto the shorter, half by half."""
+
+    def __init__(self, bitmaps: list[bytes]):
+        self.words = np.array([len(x) // 8 for x in bitmaps], np.int64)
+        self.tables, self.row = {}, np.zeros((2, len(bitmaps)), np.int64)
+        for size in np.unique(self.words).tolist():
+            own = np.flatnonzero(self.words == size)
+            table = np.frombuffer(b"".join([bitmaps[i] for i in own]), _U).reshape(-1, size)
+            for folded, width in enumerate((size, size // 2)):
+                if width:
+                    above = self.tables.get(width, np.zeros((0, width), _U))
+                    self.row[folded, own] = len(above) + np.arange(len(own))
+                    self.tables[width] = np.concatenate([above, table[:, :width] ^ table[:, width:] if folded else table])
+
+    def differing(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """At least so many shingles differ between the sets i and j; 0 where their sizes are far apart."""
+        i, j = np.broadcast_arrays(i, j)
+        out, width = np.zeros(len(j), np.int64), np.minimum(self.words[i], self.words[j])
+        near = np.maximum(self.words[i], self.words[j]) <= 2 * width
+        for size in np.unique(width).tolist():
+            chosen, table = np.flatnonzero(near & (width == size)), self.tables[size]
+            for at in range(0, len(chosen), max(1, (1 << 20) // size)):
+                part = chosen[at : at + max(1, (1 << 20) // size)]
+                a, b = (table[self.row[(self.words[x[part]] > size).astype(int), x[part]]] for x in (i, j))
+                out[part] = np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
+        return out
 
 
 def _linked(similarity: Similarity, ids, sizes, differing) -> list[tuple[int, int]]:
@@ -122,12 +156,33 @@ def _linked(similarity: Similarity, ids, sizes, differing) -> list[tuple[int, in
     return out
 
 
+def _forest(pairs: np.ndarray) -> np.ndarray:
+    """As many of the pairs as connect what all of them connect, those with the least members first."""
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    pairs = pairs[np.concatenate([[True], (pairs[1:] != pairs[:-1]).any(1)])] if len(pairs) else pairs
+    root: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := root.get(x, x)) != x:
+            root[x] = root.get(up, up)
+            x = up
+        return x
+
+    kept = []
+    for i, (a, b) in enumerate(pairs.tolist()):
+        a, b = top(a), top(b)
+        if a != b:
+            root[max(a, b)] = min(a, b)
+            kept.append(i)
+    return pairs[kept]
+
+
 def _tile_forests(similarity: Similarity):
     def forests(table: pa.Table) -> pa.Table:
         parts = {c: table.column(c).to_pylist() for c in ("ids", "sizes", "bitmaps", "keys", "whose")}
         shift = np.cumsum([0] + [len(x) // 8 for x in parts["ids"][:-1]])
-        ids, sizes, bitmaps = (np.frombuffer(b"".join(parts[c]), d) for c, d in (("ids", np.int64), ("sizes", np.int64), ("bitmaps", _U)))
-        bitmaps = bitmaps.reshape(-1, 2)
+        ids, sizes = (np.frombuffer(b"".join(parts[c]), np.int64) for c in ("ids", "sizes"))
+        bitmaps = Parities([x for part in parts["bitmaps"] for x in part])
         keys = np.frombuffer(b"".join(parts["keys"]), _U)
         whose = np.concatenate([np.frombuffer(x, np.int32) + s for x, s in zip(parts["whose"], shift, strict=True)])
         order = np.argsort(keys, kind="stable")
@@ -138,17 +193,22 @@ def _tile_forests(similarity: Similarity):
         members = np.add.reduceat(mixed(whose.astype(_U) + _U(1)), edges[:-1])[np.diff(edges) > 1] if len(first) else first
         _, one = np.unique(members, return_index=True)
         first, size = first[one], size[one]
-        i, j = whose[first[size == 2]], whose[first[size == 2] + 1]
-        near = similarity.may_link(sizes[i], sizes[j], np.bitwise_count(bitmaps[i] ^ bitmaps[j]).sum(1))
-        pairs = [np.stack([ids[i[near]], ids[j[near]]], 1)]
-        for start, count in zip(first[size > 2].tolist(), size[size > 2].tolist(), strict=True):
-            own = np.unique(whose[start : start + count])
-            own_bitmaps = bitmaps[own]
-            forest = _linked(similarity, ids[own], sizes[own], lambda i, left, x=own_bitmaps: np.bitwise_count(x[i] ^ x[left]).sum(1))
-            if forest:
-                pairs.append(ids[own[np.array(forest)]])
-        pairs = np.concatenate(pairs)
-        pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
+        near = [np.zeros((0, 2), np.int64)]
+        for count in np.unique(size[size <= _SMALL_TILE]).tolist():
+            left, right = np.triu_indices(count, 1)
+            tiles = first[size == count]
+            step = max(1, (1 << 20) // len(left))
+            for at in range(0, len(tiles), step):
+                members = whose[tiles[at : at + step, None] + np.arange(count)]
+                i, j = members[:, left].ravel(), members[:, right].ravel()
+                similar = similarity.may_link(sizes[i], sizes[j], bitmaps.differing(i, j))
+                near.append(np.stack([i[similar], j[similar]], 1))
+        for start, count in zip(first[size > _SMALL_TILE].tolist(), size[size > _SMALL_TILE].tolist(), strict=True):
+            own = np.unique(whose[start : start + count], return_index=True)[0]
+            forest = _linked(similarity, ids[own], sizes[own], lambda i, left, own=own: bitmaps.differing(own[i], own[left]))
+            near.append(own[np.array(forest, np.int64).reshape(-1, 2)])
+        pairs = ids[np.concatenate(near)]
+        pairs = _forest(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1))
         return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=_PAIRS)
 
     return forests
@@ -197,14 +257,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, mos
                 digests = [segment_sums(mixed(shingles ^ _U(salt)), at).view(np.int64) for salt in (0x1234567, 0x89ABCDE)]
                 own_keys = [keys[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
                 ids = rows.column(0).slice(first, len(at) - 1)
-                yield batch(_FEATURES, ids, np.diff(at), *digests, [x.tobytes() for x in _bitmaps(shingles, at)], own_keys)
+                yield batch(_FEATURES, ids, np.diff(at), *digests, _bitmaps(shingles, at), own_keys)
 
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
     all_rows = written(texts.mapInArrow(features, "doc_id bigint, n bigint, set_a bigint, set_b bigint, bitmap binary, keys binary"), "shingle-sets")
     classes = all_rows.where("n > 0").groupBy("n", "set_a", "set_b")
     first_rows = classes.agg(F.min_by(F.struct("doc_id", "bitmap", "keys"), "doc_id").alias("row")).select("n", "row.*")
 
-    pairs = written(_tile_pairs(first_rows, similarity, most_in_cell), "similar-pairs")
+    pairs = written(_tile_pairs(all_rows, first_rows, similarity, most_in_cell), "similar-pairs")
     links = _verified(texts, pairs, words, similarity, most_in_cell)
     groups = components(links)
     firsts = classes.agg(F.min("doc_id").alias("first"))
@@ -213,11 +273,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, mos
     return placed.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _tile_pairs(first_rows: DataFrame, similarity: Similarity, most_in_cell: int) -> DataFrame:
+def _tile_pairs(all_rows: DataFrame, first_rows: DataFrame, similarity: Similarity, most_in_cell: int) -> DataFrame:
     """Pairs that span, tile by tile, all sets that the bitmaps cannot tell apart."""
-    first_rows = written(first_rows, "set-classes")
-    total = first_rows.agg(F.sum(F.octet_length("keys") / 8)).first()[0] or 0
-    bits = max(4, int(np.ceil(np.log2(1 + total / 400_000))))
+    total = all_rows.agg(F.sum(F.octet_length("keys") / 8)).first()[0] or 0
+    bits = max(4, int(np.ceil(np.log2(1 + total / 4_000_000))))
 
     def frequent(batches):
         for rows in batches:
@@ -227,7 +286,7 @@ def _tile_pairs(first_rows: DataFrame, similarity: Similarity, most_in_cell: int
 
     # At most 10,000 keys can hold so many sets, whatever the table.
     limit = max(most_in_cell, total / 10_000)
-    hot = first_rows.select("keys").mapInArrow(frequent, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+    hot = all_rows.select("keys").mapInArrow(frequent, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
     hot = {np.int64(row["key"]).astype(_U): int(row["count"] // limit) + 1 for row in hot.where(F.col("count") > limit).collect()}
     hot_keys = np.array(list(hot), _U)
 
@@ -247,7 +306,7 @@ def _tile_pairs(first_rows: DataFrame, similarity: Similarity, most_in_cell: int
     def deal(batches):
         for rows in batches:
             ids, sizes = (rows.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            bitmaps = np.frombuffer(b"".join(rows.column(2).to_pylist()), _U).reshape(-1, 2)
+            bitmaps = rows.column(2).to_pylist()
             own = rows.column(3).to_pylist()
             keys, whose = np.frombuffer(b"".join(own), _U), np.repeat(np.arange(len(own)), [len(x) // 8 for x in own])
             if len(hot_keys):
@@ -258,10 +317,11 @@ def _tile_pairs(first_rows: DataFrame, similarity: Similarity, most_in_cell: int
             for b in np.flatnonzero(np.diff(cuts)):
                 chosen = order[cuts[b] : cuts[b + 1]]
                 used, place = np.unique(whose[chosen], return_inverse=True)
-                yield batch(_DEALT, [b], *[[x.tobytes()] for x in (ids[used], sizes[used], bitmaps[used], keys[chosen], place.astype(np.int32))])
+                packed = [[x.tobytes()] for x in (ids[used], sizes[used], keys[chosen], place.astype(np.int32))]
+                yield batch(_DEALT, [b], *packed[:2], [[bitmaps[i] for i in used]], *packed[2:])
 
     dealt = first_rows.select("doc_id", "n", "bitmap", "keys").where(F.octet_length("keys") > 0)
-    dealt = dealt.mapInArrow(deal, "bucket bigint, ids binary, sizes binary, bitmaps binary, keys binary, whose binary")
+    dealt = dealt.mapInArrow(deal, "bucket bigint, ids binary, sizes binary, bitmaps array<binary>, keys binary, whose binary")
     return dealt.groupBy("bucket").applyInArrow(_tile_forests(similarity), "a bigint, b bigint").distinct()
 
 
