@@ -7,7 +7,7 @@ import numpy as np
 
 from touchline.llm.text import word_hashes
 
-_MOST_CHUNKS = 2_000_000
+_MOST_CHUNKS = 700_000
 
 
 class ChunkIds:

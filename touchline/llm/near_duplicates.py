@@ -31,6 +31,17 @@ _SMALL_TILE = 64
 _SETS = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """The upper 48 bits of each key; keys that then coincide only cost a comparison."""
+    return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]).tobytes()
+
+
+def _keys(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 class Similarity:
     """A Jaccard threshold of `percent` hundredths, and the tiles that it needs."""
 
@@ -183,8 +194,8 @@ def _tile_forests(similarity: Similarity):
         shift = np.cumsum([0] + [len(x) // 8 for x in parts["ids"][:-1]])
         ids, sizes = (np.frombuffer(b"".join(parts[c]), np.int64) for c in ("ids", "sizes"))
         bitmaps = Parities([x for part in parts["bitmaps"] for x in part])
-        keys = np.frombuffer(b"".join(parts["keys"]), _U)
-        whose = np.concatenate([np.frombuffer(x, np.int32) + s for x, s in zip(parts["whose"], shift, strict=True)])
+        keys = _keys(b"".join(parts["keys"]))
+        whose = np.concatenate([np.frombuffer(x, f"<u{len(x) // (len(k) // 6)}").astype(np.int32) + s for x, k, s in zip(parts["whose"], parts["keys"], shift, strict=True)])
         order = np.argsort(keys, kind="stable")
         keys, whose = keys[order], whose[order]
         edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
@@ -255,7 +266,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, mos
                 order = np.argsort(whose, kind="stable")
                 keys, cuts = keys[order], np.searchsorted(whose[order], np.arange(len(at)))
                 digests = [segment_sums(mixed(shingles ^ _U(salt)), at).view(np.int64) for salt in (0x1234567, 0x89ABCDE)]
-                own_keys = [keys[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                own_keys = [_packed(keys[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
                 ids = rows.column(0).slice(first, len(at) - 1)
                 yield batch(_FEATURES, ids, np.diff(at), *digests, _bitmaps(shingles, at), own_keys)
 
@@ -275,12 +286,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, mos
 
 def _tile_pairs(all_rows: DataFrame, first_rows: DataFrame, similarity: Similarity, most_in_cell: int) -> DataFrame:
     """Pairs that span, tile by tile, all sets that the bitmaps cannot tell apart."""
-    total = all_rows.agg(F.sum(F.octet_length("keys") / 8)).first()[0] or 0
+    total = all_rows.agg(F.sum(F.octet_length("keys") / 6)).first()[0] or 0
     bits = max(4, int(np.ceil(np.log2(1 + total / 4_000_000))))
 
     def frequent(batches):
         for rows in batches:
-            keys, counts = np.unique(np.frombuffer(b"".join(rows.column(0).to_pylist()), _U), return_counts=True)
+            keys, counts = np.unique(_keys(b"".join(rows.column(0).to_pylist())), return_counts=True)
             often = counts > 32
             yield pa.record_batch([pa.array(keys[often].view(np.int64)), pa.array(counts[often])], names=["key", "count"])
 
@@ -308,7 +319,7 @@ def _tile_pairs(all_rows: DataFrame, first_rows: DataFrame, similarity: Similari
             ids, sizes = (rows.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             bitmaps = rows.column(2).to_pylist()
             own = rows.column(3).to_pylist()
-            keys, whose = np.frombuffer(b"".join(own), _U), np.repeat(np.arange(len(own)), [len(x) // 8 for x in own])
+            keys, whose = _keys(b"".join(own)), np.repeat(np.arange(len(own)), [len(x) // 6 for x in own])
             if len(hot_keys):
                 keys, whose = in_cells(ids, keys, whose)
             bucket = (keys >> _U(64 - bits)).astype(np.int64)
@@ -317,8 +328,8 @@ def _tile_pairs(all_rows: DataFrame, first_rows: DataFrame, similarity: Similari
             for b in np.flatnonzero(np.diff(cuts)):
                 chosen = order[cuts[b] : cuts[b + 1]]
                 used, place = np.unique(whose[chosen], return_inverse=True)
-                packed = [[x.tobytes()] for x in (ids[used], sizes[used], keys[chosen], place.astype(np.int32))]
-                yield batch(_DEALT, [b], *packed[:2], [[bitmaps[i] for i in used]], *packed[2:])
+                place = place.astype("<u2" if len(used) < 1 << 16 else "<u4").tobytes()
+                yield batch(_DEALT, [b], [ids[used].tobytes()], [sizes[used].tobytes()], [[bitmaps[i] for i in used]], [_packed(keys[chosen])], [place])
 
     dealt = first_rows.select("doc_id", "n", "bitmap", "keys").where(F.octet_length("keys") > 0)
     dealt = dealt.mapInArrow(deal, "bucket bigint, ids binary, sizes binary, bitmaps array<binary>, keys binary, whose binary")
