@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.text import LOWER, gram_hashes, runs
-from touchline.llm.workers import batch, ship_package
+from touchline.llm.workers import batch, releasing, ship_package
 
 UNDETERMINED = "und"
 BITS = 12
@@ -68,6 +68,7 @@ def _gram_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out.reshape(texts, -1)
 
 
+@releasing
 def _count_by_language(batches):
     """Gram counts of all texts of a task, summed by language."""
     totals: dict[str, np.ndarray] = {}

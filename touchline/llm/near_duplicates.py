@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.components import components
 from touchline.llm.text import LOWER, SPACES, mixed, runs, segment_sums, word_hashes, word_spans
-from touchline.llm.workers import batch, ship_package, written
+from touchline.llm.workers import batch, release_memory, releasing, ship_package, written
 
 _U = np.uint64
 _FEATURES = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bitmap", pa.binary()), ("keys", pa.binary())])
@@ -220,6 +220,8 @@ def _tile_forests(similarity: Similarity):
             near.append(own[np.array(forest, np.int64).reshape(-1, 2)])
         pairs = ids[np.concatenate(near)]
         pairs = _forest(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1))
+        del parts, bitmaps, keys, whose, order, near
+        release_memory()
         return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=_PAIRS)
 
     return forests
@@ -258,6 +260,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, mos
     ship_package(documents.sparkSession)
     similarity = Similarity(percent)
 
+    @releasing
     def features(batches):
         for rows in batches:
             for first, data, offsets in runs(rows.column(1)):
@@ -289,6 +292,7 @@ def _tile_pairs(all_rows: DataFrame, first_rows: DataFrame, similarity: Similari
     total = all_rows.agg(F.sum(F.octet_length("keys") / 6)).first()[0] or 0
     bits = max(4, int(np.ceil(np.log2(1 + total / 4_000_000))))
 
+    @releasing
     def frequent(batches):
         for rows in batches:
             keys, counts = np.unique(_keys(b"".join(rows.column(0).to_pylist())), return_counts=True)
@@ -314,6 +318,7 @@ def _tile_pairs(all_rows: DataFrame, first_rows: DataFrame, similarity: Similari
                 more_whose.append(own)
         return np.concatenate(more_keys), np.concatenate(more_whose)
 
+    @releasing
     def deal(batches):
         for rows in batches:
             ids, sizes = (rows.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
@@ -339,6 +344,7 @@ def _tile_pairs(all_rows: DataFrame, first_rows: DataFrame, similarity: Similari
 def _verified(texts: DataFrame, pairs: DataFrame, words: int, similarity: Similarity, most_in_cell: int) -> DataFrame:
     """Links that connect exactly the documents that the pairs' clusters hold together."""
 
+    @releasing
     def sets(batches):
         for rows in batches:
             for first, data, offsets in runs(rows.column(1)):

@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from touchline.llm.chunks import ChunkIds
 from touchline.llm.text import runs
-from touchline.llm.workers import batch, ship_package, written
+from touchline.llm.workers import batch, releasing, ship_package, written
 
 _PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64())])
 _WITH_IDS = _PIECES.append(pa.field("ids", pa.list_(pa.int32())))
@@ -81,6 +81,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, window: int = 1024, end_i
         definition = file.read()
     schema, end = _WITH_IDS if with_ids else _PIECES, np.array([end_id], "<u4").tobytes()
 
+    @releasing
     def pieces(batches):
         key = zlib.crc32(definition.encode()), len(definition)
         if key not in _LOADED:

@@ -1,8 +1,11 @@
 """Shipping this package to the Python workers, and typed Arrow batches back."""
 
+import ctypes
+import functools
 import io
 import os
 import zipfile
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -39,6 +42,27 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(context.applicationId)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; workers outlive their tasks and share the executor's memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def releasing(task: Callable[[Iterable], Iterator]) -> Callable[[Iterable], Iterator]:
+    """A function over a task's batches that releases memory when the task ends."""
+
+    @functools.wraps(task)
+    def run(batches):
+        try:
+            yield from task(batches)
+        finally:
+            release_memory()
+
+    return run
+
+
 def written(df, kind: str):
     """Write the rows to a new folder under the shared folder and read them back.
 
