@@ -343,10 +343,14 @@ def coach_records(a: DataFrame) -> DataFrame:
         F.when(F.col("event").isNotNull(), goals).alias("g"),
         F.when(F.col("event").isNotNull(), cards).alias("c"),
     )
-    return per_row.groupBy(F.col("coach").alias("Coach")).agg(
+    # One row per coach, match and team first: the distinct counts then copy few rows.
+    per_match = per_row.groupBy("coach", "match_id", "team").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("g").alias("g"), F.sum("c").alias("c")
+    )
+    return per_match.groupBy(F.col("coach").alias("Coach")).agg(
         F.count_distinct("match_id").alias("Matches"),
         F.count_distinct("team").alias("Teams"),
-        F.count(F.lit(1)).alias("Rows"),
+        F.sum("rows").alias("Rows"),
         F.coalesce(F.sum("g"), F.lit(0)).cast("bigint").alias("Goals"),
         F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("Cards"),
     )
