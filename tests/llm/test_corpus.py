@@ -232,3 +232,21 @@ def test_likelihoods(spark):
     assert rows[0]["score"] == rows[1]["score"] and rows[4]["score"] == rows[5]["score"]
     last = len(texts) - 1
     assert rows[last]["score"] / len(texts[last]) < 2 * rows[last - 1]["score"] / len(texts[last - 1])
+
+
+def test_what_was_learned_stays_known_in_a_large_corpus(spark):
+    """Random letters, made up for the test: nothing but a long context tells the next one."""
+    rng = np.random.default_rng(8)
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)
+    known = [rng.choice(letters, 300).tobytes().decode() for _ in range(20)]
+    noise = [rng.choice(letters, 20_000).tobytes().decode() for _ in range(100)]
+    docs = frame(spark, known * 3 + noise)
+    rows = score_documents(docs.where("doc_id < 20"), F.lit(True), mixing.train_mixing_model(docs)).collect()
+    assert len(rows) == 20 and max(-r["score"] / np.log10(2) / 300 for r in rows) < 2
+
+
+def test_mixer_learns_from_long_texts(spark):
+    rng = random.Random(9)
+    docs = frame(spark, [sentences(rng, "the cat sat on a mat and ran".split(), 20_000) for _ in range(3)])
+    mixer = mixing.train_mixing_model(docs).mixer
+    assert np.ptp(mixer.weights[-1]) > 0.01

@@ -1,8 +1,9 @@
 """Log-probabilities of whole documents, under the mixing model and under word frequencies.
 
-The texts are read in chunks. A chunk keeps its distinct words as sorted hashes, and each
-slice of the hash range is counted in one place over all chunks. So a word that stands in
-every document counts once a chunk, and no table of all words is ever in one task.
+The texts are stored in chunks. A chunk asks for its distinct words and byte sequences, as
+sorted numbers, and each slice of their range is answered in one place for all chunks. So a
+word that stands in every document counts once a chunk, and no table of all words is ever
+in one task.
 """
 
 import os
@@ -12,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.mixing import MixingModel, Scorer
+from touchline.llm.mixing import MixingModel, ask, bits_for, gram_costs, text_bits
 from touchline.llm.text import LOWER, SPACES, runs, word_hashes, word_spans
-from touchline.llm.workers import batch, ship_package, written
+from touchline.llm.workers import batch, releasing, ship_package, written
 
 _U = np.uint64
 #: Stands for the end of a text, which no word equals.
 _END = _U(0x0E0F0D0A0C0B0907)
-_CHUNKS = pa.schema([("chunk", pa.int64()), ("ids", pa.binary()), ("bits", pa.binary()), ("words", pa.binary()), ("trained", pa.binary()), ("times", pa.binary()), ("whose", pa.binary())])
+_CHUNKS = pa.schema([("chunk", pa.int64()), ("ids", pa.binary()), ("trains", pa.binary()), ("offsets", pa.binary()), ("size", pa.int64()), ("text", pa.binary()), ("words", pa.int64())])
 _SLICES = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("words", pa.binary()), ("trained", pa.binary())])
 _TOTALS = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("size", pa.int64()), ("counts", pa.binary()), ("distinct", pa.int64()), ("tokens", pa.int64())])
 _SCORES = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
@@ -50,6 +51,24 @@ def _count_slice(table: pa.Table) -> pa.Table:
     return pa.table([*columns, pa.array([int((sums > 0).sum()), *once]), pa.array([int(sums.sum()), *once])], schema=_TOTALS)
 
 
+def _texts(offsets: bytes, size: int, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of a stored chunk."""
+    data = pa.decompress(text, size, "zstd", asbytes=True) if size else b""
+    return np.frombuffer(data, np.uint8), np.frombuffer(offsets, np.int64)
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tokens of a chunk, where each begins among all its tokens in order, and the text of each of those."""
+    size, lower = len(offsets) - 1, LOWER[data]
+    starts, ends, firsts = word_spans(lower, offsets, SPACES)
+    hashes = np.concatenate([word_hashes(lower, starts, ends), np.full(size, _END)])
+    whose = np.concatenate([np.repeat(np.arange(size), np.diff(firsts)), np.arange(size)])
+    order = np.argsort(hashes, kind="stable")
+    hashes, whose = hashes[order], whose[order]
+    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    return hashes[first], first, whose
+
+
 def score_documents(documents: DataFrame, training: Column, model: MixingModel) -> DataFrame:
     """Score every document; word frequencies are learned from the rows where `training` holds.
 
@@ -61,59 +80,62 @@ def score_documents(documents: DataFrame, training: Column, model: MixingModel)
     """
     ship_package(documents.sparkSession)
 
+    @releasing
     def chunks(batches):
-        scorer = Scorer(model)
         for rows in batches:
-            texts, trains = rows.column(1), rows.column(2).to_numpy(zero_copy_only=False).astype(bool)
+            trains = rows.column(2).to_numpy(zero_copy_only=False).astype(bool)
             ids = rows.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            bits = np.concatenate([scorer(data, offsets) for _, data, offsets in runs(texts, 1 << 18)] or [np.zeros(0)])
-            for at, data, offsets in runs(texts, 1 << 22, 1 << 16):
-                size = len(offsets) - 1
-                lower = LOWER[data]
-                starts, ends, firsts = word_spans(lower, offsets, SPACES)
-                hashes = np.concatenate([word_hashes(lower, starts, ends), np.full(size, _END)])
-                whose = np.concatenate([np.repeat(np.arange(size), np.diff(firsts)), np.arange(size)])
-                order = np.argsort(hashes, kind="stable")
-                hashes, whose = hashes[order], whose[order]
-                first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-                trained = np.add.reduceat(trains[at : at + size][whose].astype(np.int64), first)
-                times = np.diff(np.append(first, len(hashes)))
-                chunk = int.from_bytes(os.urandom(7), "little")
-                columns = ids[at : at + size], bits[at : at + size], hashes[first]
-                yield batch(_CHUNKS, [chunk], *[[c.tobytes()] for c in columns], [_small(trained)], [_small(times)], [whose.astype("<u2").tobytes()])
+            for at, data, offsets in runs(rows.column(1), 1 << 22, 1 << 16):
+                chunk, own = int.from_bytes(os.urandom(7), "little"), slice(at, at + len(offsets) - 1)
+                text = pa.compress(data.tobytes(), "zstd", asbytes=True) if len(data) else b""
+                yield batch(_CHUNKS, [chunk], [ids[own].tobytes()], [trains[own].tobytes()], [offsets.astype(np.int64).tobytes()], [len(data)], [text], [len(_words(data, offsets)[0])])
 
     rows = documents.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(training, F.lit(False)).alias("trains"))
-    parts = "chunk bigint, ids binary, bits binary, words binary, trained binary, times binary, whose binary"
-    stored = written(rows.mapInArrow(chunks, parts), "word-chunks")
-    total = stored.agg(F.sum(F.octet_length("words") / 8)).first()[0] or 0
-    slices = max(4, int(np.ceil(np.log2(1 + total / 1_000_000))))
+    stored = written(rows.mapInArrow(chunks, "chunk bigint, ids binary, trains binary, offsets binary, size bigint, text binary, words bigint"), "text-chunks")
+    total = stored.agg(F.sum("words").alias("words"), F.sum("size").alias("size")).first()
+    slices, bits = max(4, int(np.ceil(np.log2(1 + (total["words"] or 0) / 1_000_000)))), bits_for(total["size"] or 0)
 
+    @releasing
     def deal(batches):
         for rows in batches:
-            for chunk, words, trained in zip(*[c.to_pylist() for c in rows.columns], strict=True):
-                words = np.frombuffer(words, _U)
-                trained, bucket = _counts(trained, len(words)), words >> _U(64 - slices)
+            for chunk, trains, *text in zip(*[c.to_pylist() for c in rows.columns], strict=True):
+                words, first, whose = _words(*_texts(*text))
+                trained = np.add.reduceat(np.frombuffer(trains, bool)[whose].astype(np.int64), first)
+                bucket = words >> _U(64 - slices)
                 cuts = np.searchsorted(bucket, np.arange((1 << slices) + 1, dtype=_U))
                 used = np.flatnonzero(np.diff(cuts))
                 spans = [(cuts[b], cuts[b + 1]) for b in used]
                 yield batch(_SLICES, used, [chunk] * len(used), [words[a:b].tobytes() for a, b in spans], [_small(trained[a:b]) for a, b in spans])
 
-    dealt = stored.select("chunk", "words", "trained").mapInArrow(deal, "bucket bigint, chunk bigint, words binary, trained binary")
+    @releasing
+    def ask_costs(batches):
+        for rows in batches:
+            for chunk, *text in zip(*[c.to_pylist() for c in rows.columns], strict=True):
+                yield ask(chunk, *_texts(*text), bits)
+
+    dealt = stored.select("chunk", "trains", "offsets", "size", "text").mapInArrow(deal, "bucket bigint, chunk bigint, words binary, trained binary")
     counted = written(dealt.groupBy("bucket").applyInArrow(_count_slice, "bucket bigint, chunk bigint, size bigint, counts binary, distinct bigint, tokens bigint"), "word-counts")
     sums = counted.agg(F.sum("distinct").alias("distinct"), F.sum("tokens").alias("tokens")).first()
     distinct, tokens = sums["distinct"] or 0, sums["tokens"] or 0
 
+    asked = written(stored.select("chunk", "offsets", "size", "text").mapInArrow(ask_costs, "bucket bigint, chunk bigint, grams binary, counts binary"), "asked-grams")
+    costs = gram_costs(asked, bits, model)
+
+    @releasing
     def scores(batches):
         for rows in batches:
-            for ids, bits, times, whose, slices_of in zip(*[c.to_pylist() for c in rows.columns], strict=True):
-                ids, whose = np.frombuffer(ids, np.int64), np.frombuffer(whose, "<u2")
+            for ids, offsets, size, text, slices_of, costs_of in zip(*[c.to_pylist() for c in rows.columns], strict=True):
+                data, offsets = _texts(offsets, size, text)
+                ids, (_, first, whose) = np.frombuffer(ids, np.int64), _words(data, offsets)
                 counts = np.concatenate([_counts(x["counts"], x["size"]) for x in sorted(slices_of, key=lambda x: x["bucket"])])
-                counts = np.repeat(counts, _counts(times, len(counts)))
+                counts = np.repeat(counts, np.diff(np.append(first, len(whose))))
                 n, known = np.bincount(whose, minlength=len(ids)), np.bincount(whose[counts > 0], minlength=len(ids))
                 base = np.bincount(whose, np.log10(counts + 1.0), len(ids)) - n * np.log10(tokens + distinct + 1.0)
-                yield batch(_SCORES, ids, n, known, np.full(len(ids), tokens), base, np.frombuffer(bits) * -np.log10(2))
+                taken = text_bits(data, offsets, bits, [x["counts"] for x in sorted(costs_of, key=lambda x: x["bucket"])])
+                yield batch(_SCORES, ids, n, known, np.full(len(ids), tokens), base, taken * -np.log10(2))
 
     by_chunk = counted.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "size", "counts")).alias("slices"))
-    whole = stored.join(by_chunk, "chunk").select("ids", "bits", "times", "whose", "slices")
+    costs = costs.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "counts")).alias("costs"))
+    whole = stored.join(by_chunk, "chunk").join(costs, "chunk").select("ids", "offsets", stored["size"], "text", "slices", "costs")
     columns = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     return whole.mapInArrow(scores, columns)
