@@ -199,6 +199,29 @@ def test_salvage_of_damaged_archives():
     assert [r[3] for r in found if r[2] != "gap"] == ["<0>", "<2>"] and any(r[2] == "gap" for r in found)
 
 
+def test_salvage_of_written_archives(spark, scratch):
+    """One byte of a written archive is deliberately damaged: only its own record is lost."""
+    pages = spark.range(200).selectExpr("id AS page_id", "'u' AS url", "concat('page ', sha2(string(id), 512)) AS html").coalesce(1)
+    warc.write_pages(pages, f"{scratch}/warc")
+    files = [r[0] for r in spark.read.format("binaryFile").load(f"{scratch}/warc").select("content").collect()]
+    data = bytearray(max(files, key=len))
+    whole = [r[3] for r in warc.read_archive(bytes(data))]
+    data[len(data) // 2] ^= 0xFF
+    found = list(warc.read_archive(bytes(data)))
+    left = [r[3] for r in found if r[2] != "gap"]
+    assert len(whole) > 10 and None not in whole
+    assert len(left) >= len(whole) - 1 and set(left) <= set(whole) and any(r[2] == "gap" for r in found)
+
+
+def test_records_before_damage_in_one_member():
+    """Many records in one gzip member, made up for the test, with damaged bytes near its end."""
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <%d>\r\nContent-Length: 64\r\n\r\n%s\r\n\r\n"
+    packed = gzip.compress(b"".join(record % (i, hashlib.sha256(b"%d" % i).hexdigest().encode()) for i in range(400)))
+    at = len(packed) * 9 // 10
+    found = list(warc.read_archive(packed[:at] + b"\xff" * 40 + packed[at + 40 :]))
+    assert [r[3] for r in found if r[2] != "gap"][:300] == [f"<{i}>" for i in range(300)]
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(700, 16)).astype(np.float32)

@@ -1,12 +1,15 @@
 """Writing web pages as WARC archives, and reading archives back even where they are damaged.
 
-Pages are text, so Spark's own text writer can lay out the records: a record is one
-value, and the empty lines that end it are the separator. The reader checks every record.
+Spark's own text writer lays out the records. In a plain archive a record is one value, and
+the empty lines that end it are the separator. In a gzip archive every record is a member of
+its own, so that damage to one leaves the others readable; the separator is the zero byte
+that a member ends with. The reader checks every record.
 Where a check fails it searches for the next valid gzip member or version line, goes on
 there, and reports the bytes between as a gap.
 """
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -30,9 +33,21 @@ def _base32(hexadecimal: pa.Array) -> pa.Array:
     return pa.array([base64.b32encode(bytes.fromhex(x.as_py())).decode() for x in hexadecimal], pa.string())
 
 
+@F.arrow_udf(T.BinaryType())
+def _member(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member without its last byte, which is zero."""
+    out = []
+    for record in records:
+        packed = gzip.compress(record.as_buffer(), 6, mtime=0)
+        # The last byte counts the record's size in units of 16 MiB; an empty member behind a larger one ends in zero again.
+        out.append((packed if packed[-1] == 0 else packed + gzip.compress(b"", mtime=0))[:-1])
+    return pa.array(out, pa.binary())
+
+
 def write_pages(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z", compression: str = "gzip") -> None:
     """Write one record for each row of `pages` (page_id, url, html) into archives in a new folder.
 
+    With `compression` gzip, every record is a gzip member; the files then still end in .txt.
     The payload is the html in UTF-8, a null one is empty. Of rows with equal payloads, that
     with the least page_id becomes a response and the others revisit it without the payload.
     """
@@ -58,7 +73,10 @@ def write_pages(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()]
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines)
     record = F.concat(header, F.lit(_END.decode()), http, F.when(response, F.col("html")).otherwise(""))
-    writer = pages.select(record.alias("value")).write.option("lineSep", _END.decode()).option("compression", compression)
+    separator = _END.decode()
+    if compression == "gzip":
+        record, separator, compression = _member(F.concat(record, F.lit(separator))).cast("string"), "\0", "none"
+    writer = pages.select(record.alias("value")).write.option("lineSep", separator).option("compression", compression)
     writer.option("maxRecordsPerFile", 5000).text(folder)
 
 
@@ -99,6 +117,7 @@ def _members(data: bytes):
         stream, out, damage = zlib.decompressobj(31), [], None
         try:
             for i in range(at, len(data), 1 << 16):
+                before = stream.copy()
                 out.append(stream.decompress(data[i : i + (1 << 16)]))
                 if stream.eof:
                     break
@@ -106,6 +125,7 @@ def _members(data: bytes):
             damage = None if stream.eof else "gzip member without end"
         except zlib.error:
             damage = "damaged gzip member"
+            out.append(_until_damage(before, data[i : i + (1 << 16)]))
         if damage:
             after = _MEMBER.search(data, at + 1)
             while after and not _starts_record(data, after.start()):
@@ -115,6 +135,17 @@ def _members(data: bytes):
         at = end
 
 
+def _until_damage(stream, packed: bytes) -> bytes:
+    """What can be unpacked before the damaged place; a failing call returns nothing of its input."""
+    out = []
+    try:
+        for i in range(len(packed)):
+            out.append(stream.decompress(packed[i : i + 1]))
+    except zlib.error:
+        pass
+    return b"".join(out)
+
+
 def _starts_record(data: bytes, at: int) -> bool:
     try:
         return bool(_VERSION.match(zlib.decompressobj(31).decompress(data[at : at + 4096], 64)))
