@@ -2,8 +2,8 @@
 
 Rotations learned on a sample turn each vector into 256 signs. The code is split into
 four substrings, each with an index of its distinct values. Codes within a Hamming radius
-agree within a quarter of it in at least one substring, so probing the four indexes finds
-all of them, and their vectors are then compared exactly. The radius is what the true
+agree within a quarter of it in at least one substring, so comparing a query with all
+values in the four indexes finds them, and their vectors are then compared exactly. The radius is what the true
 neighbours in the sample need. Queries and candidates meet block by block.
 """
 
