@@ -5,6 +5,7 @@ passes handle all its texts at once. Functions take `data`, the bytes, and
 `offsets`, where text i is data[offsets[i]:offsets[i + 1]].
 """
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,10 @@ SPACES = np.zeros(256, dtype=bool)
 SPACES[[32, 9, 10, 11, 12, 13]] = True
 
 _BYTE_KEYS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+#: Words up to this many bytes are hashed together, eight bytes a step.
+_LONG_WORD = 512
+#: Of the eight bytes read at a place, those that belong to a word with 0 to 8 bytes left.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def runs(column: pa.Array, most_bytes: int = 1 << 19, most_rows: int = 4096) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -59,17 +62,6 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """_BASE to the powers 0..n and its inverse to the same powers, modulo 2^64."""
-    if len(_powers[0]) <= n:
-        size = max(n + 1, 1 << 20)
-        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    return _powers[0], _powers[1]
-
-
 def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the number of the first word of each text (one more at the end).
 
@@ -91,11 +83,24 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> tu
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word; equal words have equal hashes wherever they stand."""
-    power, inverse = _powers_to(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_KEYS[data] * power[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    """A 64-bit hash of each word; equal words have equal hashes wherever they stand.
+
+    Each step takes in the next eight bytes of all words that have any left and scrambles the
+    hash, so words that look alike are no more likely to share one than others.
+    """
+    lengths = ends - starts
+    hashes = mixed(lengths.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", buffer=padded, strides=(1,))
+    own, at = np.flatnonzero(lengths <= _LONG_WORD), 0
+    while len(own):
+        left = lengths[own] - at
+        hashes[own] = mixed(hashes[own] ^ (eight_bytes[starts[own] + at] & _FIRST_BYTES[np.minimum(left, 8)]))
+        own, at = own[left > 8], at + 8
+    for i in np.flatnonzero(lengths > _LONG_WORD).tolist():
+        digest = hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
 
 
 def gram_hashes(data: np.ndarray, offsets: np.ndarray, n: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
