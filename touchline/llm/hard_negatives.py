@@ -52,28 +52,29 @@ def _blocks(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
 
 
 def _against_all(anchors: DataFrame, candidates: DataFrame, blocks: int, choose) -> DataFrame:
-    """What `choose` finds for each anchor in every block of candidates."""
+    """What `choose` finds for each anchor in every block of candidates: slots with places among them."""
     every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
     asked = anchors.select(*[F.col(c).alias(f"anchor_{c}") for c in ("ids", "labels", "vectors", "rows", "limits")], every.alias("block"))
 
     @releasing
     def search(batches):
         for table in batches:
-            for row in zip(*[c for c in table.columns], strict=True):
+            for row in zip(*table.columns, strict=True):
                 ids, labels, vectors, rows, limits, other_ids, other_labels, others = (np.frombuffer(x.as_buffer(), np.int64) for x in row)
                 scores = inner_products(vectors.reshape(len(ids), -1), others.reshape(len(other_ids), -1))
-                for i, slots in enumerate(limits.reshape(len(ids), -1)):
-                    own = np.flatnonzero((other_labels == labels[i]) & (other_ids != ids[i]) if not len(slots) else other_labels != labels[i])
-                    for slot, found in choose(scores[i, own], other_ids[own], slots):
-                        yield batch(_FOUND, np.full(len(found), rows[i]), np.full(len(found), slot), scores[i, own[found]], other_ids[own[found]])
+                found = [(rows[:0], rows[:0], rows[:0], rows[:0])]
+                for i, own_limits in enumerate(limits.reshape(len(ids), -1)):
+                    for slot, places in choose(ids[i], labels[i], own_limits, scores[i], other_ids, other_labels):
+                        found.append((np.full(len(places), rows[i]), np.full(len(places), slot), scores[i, places], other_ids[places]))
+                yield batch(_FOUND, *map(np.concatenate, zip(*found, strict=True)))
 
     met = asked.join(candidates.select("block", "ids", "labels", "vectors"), "block").drop("block")
     return met.mapInArrow(search, _FOUND_DDL)
 
 
-def _first(found: DataFrame, count: int) -> DataFrame:
-    """The best `count` rows of each anchor and slot, numbered from 1; tasks drop the others before the shuffle."""
-    order = Window.partitionBy("anchor", "slot").orderBy(F.desc("score"), "vec_id")
+def _first(found: DataFrame, count: int, *group: str) -> DataFrame:
+    """The best `count` rows of each group, numbered from 1; tasks drop the others before the shuffle."""
+    order = Window.partitionBy(*group).orderBy(F.desc("score"), "vec_id")
     return found.withColumn("number", F.row_number().over(order)).where(F.col("number") <= count)
 
 
@@ -90,40 +91,53 @@ def hard_negatives(
     ties by smaller vec_id. Returns anchor_id, positive_id, rank (from 1), negative_id,
     positive_score and negative_score.
 
-    Rows without a label take no part, nor do those that `integer_vectors` leaves out. Rows
-    that share a vec_id are never each other's positives, and otherwise count each on its own.
-    A positive with a negative score has no negatives. Anchors are compared with all rows in
-    blocks of `block_rows`; other columns are not read.
+    Rows without a vec_id or label take no part, nor do those that `integer_vectors` leaves out.
+    Rows that share a vec_id are never each other's positives; otherwise each counts on its own,
+    so a repeated row may be listed twice. A positive with a negative score has no negatives, and
+    an empty table gives no rows. Anchors are compared with all rows in blocks of `block_rows`;
+    other columns are not read.
     """
     if not 0 <= least <= most:
         raise ValueError("the window of scores runs from `least` to `most`, neither below 0")
     ship_package(vectors.sparkSession)
     labelled = vectors.where("vec_id IS NOT NULL AND label IS NOT NULL")
     rows = integer_vectors(labelled, scale, vec_id=F.col("vec_id").cast("bigint"), label=F.col("label").cast("bigint"), asks=F.coalesce(anchors, F.lit(False)))
-    rows = rows.withColumn("limits", F.array().cast("array<bigint>"))
-    asking = rows.where("asks")
-    candidates, blocks = _blocks(rows, block_rows)
+    candidates, blocks = _blocks(rows.withColumn("limits", F.array().cast("array<bigint>")), block_rows)
     candidates = written(candidates, "vector-blocks")
+    asking = rows.where("asks").drop("asks")
 
-    def same_label(scores, ids, slots):
-        yield 0, best(scores, ids, positives)
+    def same_label(anchor, label, limits, scores, ids, labels):
+        own = np.flatnonzero((labels == label) & (ids != anchor))
+        yield 0, own[best(scores[own], ids[own], positives)]
 
-    found = _first(_against_all(_blocks(asking, 256)[0], candidates, blocks, same_label), positives)
-    # Hundredths of a score without products that leave a long.
+    asked = _blocks(asking.withColumn("limits", F.array().cast("array<bigint>")), 256)[0]
+    found = _first(_against_all(asked, candidates, blocks, same_label), positives, "anchor").where("score >= 0")
+    # Hundredths of a score, without products that leave a long.
     hundred, rest = F.expr("score div 100"), F.col("score") % 100
     upper, lower = hundred * most + F.floor(rest * most / 100), hundred * least + F.ceil(rest * least / 100)
-    found = found.where("score >= 0").select("anchor", (F.col("number") - 1).alias("own_slot"), F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"), upper.alias("upper"), lower.alias("lower"))
-    found = written(found, "positives")
-
-    def each_slot(scores, ids, slots):
-        """Slots go down from each upper limit to the next one, the last of all to the least score of any window."""
-        for slot, top in enumerate(slots[1:-1], 1):
-            inside = np.flatnonzero((scores <= top) & (scores > slots[slot + 1] if slot < len(slots) - 2 else (scores <= top) & (scores >= slots[-1])))
-            if len(inside):
-                yield slot - 1, inside[best(scores[inside], ids[inside], negatives)]
-
-    # The number of positives differs, but the limits of a block are a matrix: unused slots repeat the last limit, which leaves them empty.
-    limits = found.groupBy("anchor").agg(F.sort_array(F.collect_list("upper"), asc=False).alias("uppers"), F.min("lower").alias("lowest"))
+    windows = found.select("anchor", F.col("number").alias("positive"), F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"), upper.alias("upper"), lower.alias("lower"))
+    windows = written(windows, "score-windows")
+
+    # All upper limits of an anchor, falling, and the least lower one. Unused places repeat a limit, which leaves a slot empty.
+    limits = windows.groupBy("anchor").agg(F.sort_array(F.collect_list("upper"), asc=False).alias("uppers"), F.min("lower").alias("lowest"))
     padding = F.array_repeat(F.element_at("uppers", -1), F.lit(positives) - F.size("uppers"))
-    limits = limits.select(F.col("anchor").alias("row"), F.concat(padding, "uppers").alias("uppers"), "lowest")
-    return asking, candidates, limits, each_slot
+    limits = limits.select(F.col("anchor").alias("row"), F.concat("uppers", padding, F.array(F.col("lowest") - 1)).alias("limits"))
+
+    def each_slot(anchor, label, limits, scores, ids, labels):
+        """A slot goes down from one upper limit to above the next."""
+        inside = np.flatnonzero((labels != label) & (scores <= limits[0]) & (scores > limits[-1]))
+        # The first limit below a score closes the slot that it lies in.
+        slots = np.searchsorted(-limits, -scores[inside], side="right") - 1
+        for slot in np.unique(slots):
+            own = inside[slots == slot]
+            yield slot, own[best(scores[own], ids[own], negatives)]
+
+    asked = _blocks(asking.join(limits, "row"), 256)[0]
+    kept = _first(_against_all(asked, candidates, blocks, each_slot), negatives, "anchor", "slot").drop("number")
+    # A window holds its own slot and those below, down to its lower limit.
+    merged = kept.join(windows, "anchor").where("score BETWEEN lower AND upper")
+    ranked = _first(merged, negatives, "anchor", "positive")
+    identity = rows.where("asks").select(F.col("row").alias("anchor"), F.col("vec_id").alias("anchor_id"))
+    return ranked.join(identity, "anchor").select(
+        "anchor_id", "positive_id", F.col("number").alias("rank"), F.col("vec_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score")
+    )

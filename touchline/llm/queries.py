@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.fingerprints import compare_with_edits
+from touchline.llm.hard_negatives import hard_negatives
 from touchline.llm.languages import identify_language, train_language_model
 from touchline.llm.licenses import scan_licenses
+from touchline.llm.main_text import extract_main_text
 from touchline.llm.mixing import train_mixing_model
 from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.neighbours import nearest_neighbours
@@ -16,6 +18,7 @@ from touchline.llm.packing import pack_pieces, token_pieces, tokenizer_file
 from touchline.llm.pieces import encode_pieces, piece_model_file
 from touchline.llm.quality import quality_score, train_quality_model
 from touchline.llm.scoring import score_documents
+from touchline.llm.vector_codes import compress_vectors
 from touchline.llm.warc import read_archives, write_pages
 from touchline.llm.workers import ship_package
 from touchline.sinks.storage import new_folder
@@ -92,3 +95,25 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded into SentencePiece ids and decoded again."""
     return encode_pieces(spark.read.parquet(table_path(tables_dir, "documents")), piece_model_file())
+
+
+def embedding_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector and each of its positives.
+
+    Every seventh vector counts as the next label, so that some labels disagree with the vectors.
+    """
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as four bytes, with what the compression loses."""
+    return compress_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    ship_package(spark)
+    pages = spark.read.parquet(table_path(tables_dir, "pages"))
+    return pages.select("page_id", "url", extract_main_text(F.col("html")).alias("found")).select("page_id", "url", "found.*")
