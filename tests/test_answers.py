@@ -5,7 +5,6 @@ import os
 import pytest
 from table_helpers import rows_of
 
-from touchline.operators import tokens as tk
 from touchline.operators.tournaments import load_tournament_summary
 from touchline.plans import ingest as pi
 from touchline.plans import questions as pq
@@ -27,25 +26,6 @@ def _lines(spark, folder, texts, first_id=0, at="2026-03-31 23:30:00"):
     lines.selectExpr("line_id", "file_name", "line_no", f"timestamp'{at}' AS loaded_at", "line").coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_scores_count_penalties_and_repeats_once_and_skip_null_matches(spark):
-    rows = [
-        ("1", "m", "AAA", "ONE", "P10' G20'"),
-        ("1", "m", "AAA", "ONE", "P10' G20'"),  # a repeated row
-        ("1", "m", "AAA", "TWO", "OG30' MP40'"),
-        ("1", "m", "BBB", "SIX", "G50'"),
-        ("1", None, "AAA", "ONE", "G1'"),
-        ("1", None, "BBB", "SIX", "G2'"),
-    ]
-    a = _appearances(spark, rows)
-    assert rows_of(tk.match_scores(a)) == [("m", "AAA", 2, 1, 2), ("m", "BBB", 1, 0, 2)]
-    assert rows_of(tk.round_standings(a)) == [("1", "AAA", 1, 1, 2, 2), ("1", "BBB", 1, 1, 2, 2)]
-
-
-def test_a_penalty_wins_a_match(spark):
-    a = _appearances(spark, [("1", "m", "AAA", "ONE", "P10'"), ("1", "m", "BBB", "SIX", None)])
-    assert rows_of(tk.round_standings(a)) == [("1", "AAA", 1, 3, 1, 0), ("1", "BBB", 1, 0, 0, 1)]
-
-
 def test_a_plain_call_stores_and_prints_its_answer(spark, scratch):
     _appearances(spark, [("1", "m", "BRA", "ONE", "G1'"), ("1", "m", "BRA", "ONE", "G2' G3'")]).write.parquet(f"{scratch}/appearances.parquet")
     answers = f"{shared_dir(spark)}/touchline/answers/team_scorers"

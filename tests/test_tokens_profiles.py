@@ -245,48 +245,3 @@ def test_penalty_conversion_matches_sql(spark, data_root, scale):
     got = rows_of(tk.penalty_conversion(a))
     assert got == duck_rows(duck(tables), tk.PENALTY_CONVERSION_SQL)
     assert got
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_match_scores_match_sql(spark, data_root, scale):
-    tables = scale_dir(data_root, scale)
-    a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
-    assert rows_of(tk.match_scores(a)) == duck_rows(duck(tables), tk.MATCH_SCORES_SQL)
-
-
-def test_match_scores_credit_own_goals(spark):
-    # Invented match: A scores twice and concedes an own goal by B; B scores once and A scores an own goal.
-    a = spark.createDataFrame(
-        [
-            ("1", "9", "A", "X", "G10' G20'"),
-            ("1", "9", "A", "Y", "OG30'"),
-            ("1", "9", "B", "Z", "G40' OG50'"),
-            ("1", "9", "B", "W", None),
-        ],
-        "round_id string, match_id string, team string, player_name string, event string",
-    )
-    got = sorted(tuple(r) for r in tk.match_scores(a).collect())
-    assert got == [("9", "A", 2, 1, 3), ("9", "B", 1, 1, 2)]
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_round_standings_match_sql(spark, data_root, scale):
-    tables = scale_dir(data_root, scale)
-    a = spark.read.parquet(os.path.join(tables, "appearances.parquet"))
-    assert rows_of(tk.round_standings(a)) == duck_rows(duck(tables), tk.ROUND_STANDINGS_SQL)
-
-
-def test_round_standings_example(spark):
-    # Invented round: A beats B 3-1 (one goal an own goal by B), C and D draw 1-1, E plays alone.
-    a = spark.createDataFrame(
-        [
-            ("1", "9", "A", "X", "G10' G20'"),
-            ("1", "9", "B", "Y", "G40' OG50'"),
-            ("1", "8", "C", "Z", "G5'"),
-            ("1", "8", "D", "W", "G7'"),
-            ("1", "7", "E", "V", "G1'"),
-        ],
-        "round_id string, match_id string, team string, player_name string, event string",
-    )
-    got = sorted(tuple(r) for r in tk.round_standings(a).collect())
-    assert got == [("1", "A", 1, 3, 3, 1), ("1", "B", 1, 0, 1, 3), ("1", "C", 1, 1, 1, 1), ("1", "D", 1, 1, 1, 1)]

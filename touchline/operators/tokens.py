@@ -404,132 +404,3 @@ SELECT Team, PlayerName, Scored, Missed, Scored / (Scored + Missed) AS Rate FROM
 )
 """
 )
-
-
-OWN_GOAL_CODE = "OG"
-
-
-def _match_teams(a: DataFrame) -> DataFrame:
-    """MatchId, Team, r (least round_id), Goals and OwnGoals of each match and team value.
-
-    Goals are G tokens and scored penalties (P). A repeated row counts once, and
-    rows without a match_id are left out.
-    """
-    goals = goal_token_count("event") + goal_token_count("event", PENALTY_CODE)
-    return (
-        a.filter(F.col("match_id").isNotNull())
-        .distinct()
-        .groupBy(F.col("match_id").alias("MatchId"), F.col("team").alias("Team"))
-        .agg(
-            F.min("round_id").alias("r"),
-            F.coalesce(F.sum(goals), F.lit(0)).cast("bigint").alias("Goals"),
-            F.coalesce(F.sum(goal_token_count("event", OWN_GOAL_CODE)), F.lit(0)).cast("bigint").alias("OwnGoals"),
-        )
-    )
-
-
-def match_scores(a: DataFrame) -> DataFrame:
-    """Score per (match_id, team): its goals plus the own goals of the other team values.
-
-    Goals counts G and P tokens and OwnGoals OG tokens in the distinct rows of
-    the pair. Score adds to Goals the own goals of every other team value of the same
-    match, taken as the match's own-goal total minus the pair's own, which
-    a window over the per-team rows of each match gives without pairing teams.
-    A null team forms its own value; a null match is no match.
-    """
-    match_own_goals = F.sum("OwnGoals").over(Window.partitionBy("MatchId"))
-    scored = _match_teams(a).withColumn("Score", F.col("Goals") + match_own_goals - F.col("OwnGoals"))
-    return scored.select("MatchId", "Team", "Goals", "OwnGoals", "Score")
-
-
-_MATCH_TEAMS_SQL = r"""
-WITH codes AS (
-  SELECT match_id, team, round_id, regexp_extract_all(event, '([A-Z]+)([0-9]+)(?:\+([0-9]+))?', 1) AS codes
-  FROM (SELECT DISTINCT * FROM appearances WHERE match_id IS NOT NULL)
-), per_team AS (
-  SELECT match_id, team, min(round_id) AS r,
-         CAST(coalesce(sum(len(list_filter(codes, lambda c: c IN ('G', 'P')))), 0) AS BIGINT) AS g,
-         CAST(coalesce(sum(len(list_filter(codes, lambda c: c = 'OG'))), 0) AS BIGINT) AS og
-  FROM codes GROUP BY match_id, team
-)"""
-
-MATCH_SCORES_SQL = (
-    _MATCH_TEAMS_SQL
-    + """
-SELECT match_id AS MatchId, team || '' AS Team, g AS Goals, og AS OwnGoals,
-       CAST(g + sum(og) OVER (PARTITION BY match_id) - og AS BIGINT) AS Score
-FROM per_team
-"""
-)
-
-
-# Points for a win and for a draw.
-WIN_POINTS = 3
-DRAW_POINTS = 1
-
-
-def round_standings(a: DataFrame) -> DataFrame:
-    """Points, matches and goals per (round_id, team), from the match scores.
-
-    Each team value of a match is compared with the best score among the
-    match's other team values: above it is a win, equal a draw, below a loss.
-    Matches listing a single team value award nothing and are left out, as are
-    rows without a match. The
-    round of a match is its smallest round_id. Goals are the team's scores
-    and Against the scores of the other team values; windows run over the
-    few per-team rows of each match only.
-    """
-    per_team = _match_teams(a)
-    match = Window.partitionBy("MatchId")
-    scored = per_team.select(
-        "MatchId",
-        "Team",
-        F.min("r").over(match).alias("RoundId"),
-        (F.col("Goals") + F.sum("OwnGoals").over(match) - F.col("OwnGoals")).alias("Score"),
-        F.count(F.lit(1)).over(match).alias("sides"),
-    )
-    top = F.max("Score").over(match)
-    at_top = F.count_if(F.col("Score") == F.col("top")).over(match)
-    runner_up = F.max(F.when(F.col("Score") < F.col("top"), F.col("Score"))).over(match)
-    ranked = (
-        scored.filter(F.col("sides") >= 2)
-        .withColumn("top", top)
-        .withColumn(
-            "best_other",
-            F.when((F.col("Score") == F.col("top")) & (at_top == 1), runner_up).otherwise(F.col("top")),
-        )
-        .withColumn("total", F.sum("Score").over(match))
-    )
-    points = (
-        F.when(F.col("Score") > F.col("best_other"), F.lit(WIN_POINTS))
-        .when(F.col("Score") == F.col("best_other"), F.lit(DRAW_POINTS))
-        .otherwise(F.lit(0))
-    )
-    return ranked.groupBy("RoundId", "Team").agg(
-        F.count(F.lit(1)).alias("Played"),
-        F.sum(points).cast("bigint").alias("Points"),
-        F.sum("Score").cast("bigint").alias("Goals"),
-        F.sum(F.col("total") - F.col("Score")).cast("bigint").alias("Against"),
-    )
-
-
-ROUND_STANDINGS_SQL = (
-    _MATCH_TEAMS_SQL
-    + """, scored AS (
-  SELECT match_id, team, min(r) OVER (PARTITION BY match_id) AS round_id,
-         g + sum(og) OVER (PARTITION BY match_id) - og AS score,
-         count(*) OVER (PARTITION BY match_id) AS sides
-  FROM per_team
-), totals AS (
-  SELECT *, sum(score) OVER (PARTITION BY match_id) AS total FROM scored
-), others AS (
-  SELECT s.*, (SELECT max(o.score) FROM totals o
-               WHERE o.match_id IS NOT DISTINCT FROM s.match_id AND o.team IS DISTINCT FROM s.team) AS best_other
-  FROM totals s WHERE sides >= 2
-)
-SELECT round_id AS RoundId, team || '' AS Team, count(*) AS Played,
-       CAST(sum(CASE WHEN score > best_other THEN 3 WHEN score = best_other THEN 1 ELSE 0 END) AS BIGINT) AS Points,
-       CAST(sum(score) AS BIGINT) AS Goals, CAST(sum(total - score) AS BIGINT) AS Against
-FROM others GROUP BY round_id, team
-"""
-)

@@ -135,13 +135,3 @@ def player_career_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 def penalty_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Penalties scored and missed per team and player."""
     return tk.penalty_conversion(read_appearances(spark, tables_dir))
-
-
-def match_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score per match and team, own goals of the other side credited."""
-    return tk.match_scores(read_appearances(spark, tables_dir))
-
-
-def round_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points, matches and goals per round and team."""
-    return tk.round_standings(read_appearances(spark, tables_dir))
