@@ -29,7 +29,7 @@ clean AS (
 )"""
 
 
-def _scored(event="event") -> Column:
+def goals_of_row(event="event") -> Column:
     """Goals of a row for its own team: G and P tokens."""
     return F.coalesce(goal_token_count(event, GOAL_CODE) + goal_token_count(event, PENALTY_CODE), F.lit(0))
 
@@ -37,7 +37,7 @@ def _scored(event="event") -> Column:
 def match_scores(clean: DataFrame) -> DataFrame:
     """Score per match and team: its goals (G and P) plus the own goals (OG) of the other teams."""
     per_team = clean.groupBy(F.col("round_id").alias("RoundId"), F.col("match_id").alias("MatchId"), F.col("team").alias("Team")).agg(
-        F.sum(_scored()).alias("Goals"), F.sum(F.coalesce(goal_token_count("event", OWN_GOAL_CODE), F.lit(0))).alias("OwnGoals")
+        F.sum(goals_of_row()).alias("Goals"), F.sum(F.coalesce(goal_token_count("event", OWN_GOAL_CODE), F.lit(0))).alias("OwnGoals")
     )
     own_goals = F.sum("OwnGoals").over(Window.partitionBy("RoundId", "MatchId"))
     return per_team.withColumn("Score", F.col("Goals") + own_goals - F.col("OwnGoals"))
