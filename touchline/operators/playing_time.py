@@ -3,32 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.events import GOAL_CODE, goal_token_count, token_code, token_minute, token_strings
-from touchline.operators.tokens import PENALTY_CODE
+from touchline.functions.events import token_code, token_minute, token_strings
+from touchline.operators.matches import goals, goals_of_row, results
 
 NORMAL_TIME, EXTRA_TIME = 90, 120
 _ENTERS = ("I",)
 _LEAVES = ("O", "R", "RSY")
 
 
-def player_minutes(a: DataFrame) -> DataFrame:
-    """Appearances, minutes, goals and goals per 90 minutes of each (team, player_name).
+def playing_times(a: DataFrame) -> DataFrame:
+    """When each row's player was on the pitch: round_id, match_id, team, player_name, goals, entered and left (null: never played).
 
     Takes cleaned appearance rows. A starter plays from the kick-off and a substitute from
     the first I token; both play until the first O, R or RSY token from then on, or to the
     end. A match in which anything happens after minute 90 lasts 120 minutes. Added time and
-    minutes above 120 don't count. Goals are G and P tokens, whether the player's time is
-    known or not. Only the matches with extra time are joined, one row for each.
+    minutes above 120 don't count. Only the matches with extra time are joined, one row for each.
     """
     match = ["round_id", "match_id"]
     times = F.transform(token_strings("event"), lambda t: F.struct(token_code(t).alias("code"), token_minute(t).alias("minute")))
-    goals = goal_token_count("event", GOAL_CODE) + goal_token_count("event", PENALTY_CODE)
     rows = a.select(
         *match,
         "team",
         "player_name",
         F.coalesce(F.col("lineup") == "S", F.lit(False)).alias("starts"),
-        F.coalesce(goals, F.lit(0)).alias("goals"),
+        goals_of_row().alias("goals"),
         F.filter(times, lambda t: t["minute"] <= EXTRA_TIME).alias("times"),
     )
 
@@ -37,17 +35,49 @@ def player_minutes(a: DataFrame) -> DataFrame:
         return F.array_min(F.transform(chosen, lambda t: t["minute"]))
 
     longer = rows.filter(F.exists("times", lambda t: t["minute"] > NORMAL_TIME)).select(*match).distinct()
-    entered = rows.withColumn("entry", F.when(F.col("starts"), F.lit(0)).otherwise(first(_ENTERS, F.lit(0))).cast("bigint"))
-    stays = entered.select(*match, "team", "player_name", "goals", "entry", first(_LEAVES, F.col("entry")).alias("exit"))
-    ends = F.when(F.col("longer"), EXTRA_TIME).otherwise(NORMAL_TIME)
+    entered = rows.withColumn("entered", F.when(F.col("starts"), F.lit(0)).otherwise(first(_ENTERS, F.lit(0))).cast("bigint"))
+    stays = entered.select(*match, "team", "player_name", "goals", "entered", first(_LEAVES, F.col("entered")).alias("exit"))
+    end = F.when(F.col("longer"), EXTRA_TIME).otherwise(NORMAL_TIME)
+    left = F.when(F.col("entered").isNotNull(), F.coalesce("exit", end)).alias("left")
+    return stays.join(longer.withColumn("longer", F.lit(True)), match, "left").select(*match, "team", "player_name", "goals", "entered", left)
+
+
+def player_minutes(a: DataFrame) -> DataFrame:
+    """Appearances, minutes, goals and goals per 90 minutes of each (team, player_name), by `playing_times`.
+
+    Goals are G and P tokens, whether the player's time is known or not.
+    """
     return (
-        stays.join(longer.withColumn("longer", F.lit(True)), match, "left")
-        .withColumn("played", F.coalesce("exit", ends) - F.col("entry"))
+        playing_times(a)
         .groupBy(F.col("team").alias("Team"), F.col("player_name").alias("PlayerName"))
         .agg(
-            F.count("entry").alias("Appearances"),
-            F.coalesce(F.sum("played"), F.lit(0)).cast("bigint").alias("Minutes"),
+            F.count("entered").alias("Appearances"),
+            F.coalesce(F.sum(F.col("left") - F.col("entered")), F.lit(0)).cast("bigint").alias("Minutes"),
             F.sum("goals").cast("bigint").alias("Goals"),
         )
         .withColumn("GoalsPer90", F.try_divide(90.0 * F.col("Goals"), F.col("Minutes")))
     )
+
+
+def goals_while_playing(a: DataFrame) -> DataFrame:
+    """Goals for and against the team of each (team, player_name), in the player's time and in the whole matches.
+
+    Takes cleaned appearance rows and counts matches with two teams. A goal falls into a row's
+    time after the minute of entering, up to that of leaving; goals without a minute fall into
+    nobody's. A row meets the moments of its match that had goals, never other rows.
+    """
+    teams = results(a).select("RoundId", "MatchId", "Team", F.col("GoalsFor").alias("all_for"), F.col("GoalsAgainst").alias("all_against"))
+    played = playing_times(a).where("entered IS NOT NULL").select(F.col("round_id").alias("RoundId"), F.col("match_id").alias("MatchId"), F.col("team").alias("Team"), "player_name", "entered", "left")
+    rows = played.join(teams, ["RoundId", "MatchId", "Team"]).groupBy(*teams.columns, "player_name", "entered", "left").agg(F.count("*").alias("rows"))
+    moments = goals(a).groupBy("RoundId", "MatchId", "Minute", F.col("Team").alias("scorer")).agg(F.sum("Scored").alias("scored"))
+    during = (F.col("Minute") > F.col("entered")) & (F.col("Minute") <= F.col("left"))
+    inside = rows.join(moments.where("Minute IS NOT NULL"), ["RoundId", "MatchId"]).where(during)
+    player = ["Team", "player_name"]
+    own = F.col("scorer") == F.col("Team")
+    inside = inside.groupBy(*player).agg(
+        F.sum(F.when(own, F.col("scored") * F.col("rows"))).alias("for"), F.sum(F.when(~own, F.col("scored") * F.col("rows"))).alias("against")
+    )
+    whole = rows.groupBy(*player).agg(F.sum(F.col("all_for") * F.col("rows")).alias("MatchGoalsFor"), F.sum(F.col("all_against") * F.col("rows")).alias("MatchGoalsAgainst"))
+    both = whole.join(inside, player, "left")
+    during = [F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for c, name in (("for", "GoalsFor"), ("against", "GoalsAgainst"))]
+    return both.select("Team", F.col("player_name").alias("PlayerName"), *during, "MatchGoalsFor", "MatchGoalsAgainst")
