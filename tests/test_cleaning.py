@@ -66,3 +66,12 @@ def test_whole_store_equals_plain_python(spark, sf0001):
     expected = {tuple(clean(v, i in (2, 6)) for i, v in enumerate(r)) for r in rows}
     expected = {r for r in expected if r[1] and r[1].isascii() and r[1].isdigit() and r[2] and r[6] and any(c.isalpha() for c in r[6])}
     assert rows_of(ps.clean_appearances(spark, sf0001)) == sorted(expected, key=repr)
+
+
+def test_merging_again_adds_nothing(spark, sf0001, scratch):
+    store = f"{scratch}/store"
+    added = ps.merge_new_appearances(spark, sf0001, store)
+    assert rows_of(added) == rows_of(ps.merge_new_appearances(spark, sf0001)) and added.count() > 0
+    before = spark.read.parquet(f"{sf0001}/appearances.parquet").select(*APPEARANCE_COLUMNS)
+    assert rows_of(spark.read.parquet(store).select(*APPEARANCE_COLUMNS)) == rows_of(before.union(added.select(*APPEARANCE_COLUMNS)))
+    assert ps.merge_new_appearances(spark, sf0001, store).count() == 0
