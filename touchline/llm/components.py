@@ -11,15 +11,18 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
 
     The large star moves the greater neighbours of each node, the small star its
     lesser ones and the node itself. The least neighbour comes from a partial
-    aggregate, so a node with very many links is reduced in every task first.
+    aggregate, so a node with very many links is reduced in every task first. It is
+    written, so that the planner sees its size and can split the links of such a node.
     """
     if large:
         near = links.union(links.select("b", "a")).toDF("node", "next")
         least = near.groupBy("node").agg(F.least(F.col("node"), F.min("next")).alias("least"))
+        least = written(least, "least-neighbours")
         moved = near.where("next > node").join(least, "node").select(F.col("next").alias("a"), F.col("least").alias("b"))
     else:
         near = links.toDF("node", "next")
         least = near.groupBy("node").agg(F.min("next").alias("least"))
+        least = written(least, "least-neighbours")
         moved = near.join(least, "node").select(F.col("next").alias("a"), F.col("least").alias("b")).union(least)
     return moved.where("a <> b").distinct()
 

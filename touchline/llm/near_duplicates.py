@@ -7,15 +7,17 @@ one whole range. Sets of similar size that agree in a range form a tile:
 1. Documents with equal sets become one class, and only its first document goes on.
 2. Inside each tile, parity bitmaps bound the overlap of two sets from above;
    what passes is joined into a spanning forest and not into all pairs.
-3. The pairs of the forests are compared exactly, as sorted arrays. Where one fails, its
-   whole cluster is compared exactly, in cells of bounded size.
+3. The pairs of the forests are compared exactly, as sorted arrays. Where some fail, the
+   parts that they would have held together are compared exactly, in cells of bounded size.
 
 No link between different texts is lost, and no step holds a whole large group.
 """
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import components
@@ -26,6 +28,10 @@ _U = np.uint64
 _FEATURES = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bitmap", pa.binary()), ("keys", pa.binary())])
 _DEALT = pa.schema([("bucket", pa.int64()), ("ids", pa.binary()), ("sizes", pa.binary()), ("bitmaps", pa.list_(pa.binary())), ("keys", pa.binary()), ("whose", pa.binary())])
 _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+#: How many keys are looked at together for common ones.
+_WINDOW = 2_000_000
+#: Sets that are compared exactly with as many others at a time.
+_BLOCK = 1000
 #: Tiles up to this size are compared many at a time.
 _SMALL_TILE = 64
 _SETS = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
@@ -236,15 +242,31 @@ def _differing(ours: np.ndarray, others: np.ndarray) -> int:
     return len(ours) + len(others) - 2 * shared
 
 
-def _exact_forest(similarity: Similarity):
-    def forest(table: pa.Table) -> pa.Table:
-        ids = np.array(table.column("doc_id").to_pylist(), np.int64)
+def _exact_links(similarity: Similarity):
+    """Links between the sets of a cell that ask and those that answer; one link for each two settled groups is enough."""
+
+    def links(table: pa.Table) -> pa.Table:
+        ids, settled, asks = (table.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "settled", "asks"))
         sets = [np.frombuffer(x, _U) for x in table.column("shingles").to_pylist()]
-        found = _linked(similarity, ids, np.array([len(s) for s in sets]), lambda i, left: np.array([_differing(sets[i], sets[j]) for j in left]))
-        pairs = ids[np.array(found, np.int64).reshape(-1, 2)]
+        sizes, root, found = np.array([len(s) for s in sets]), {x: x for x in settled.tolist()}, []
+
+        def top(x: int) -> int:
+            while root[x] != x:
+                root[x] = x = root[root[x]]
+            return x
+
+        answering = np.flatnonzero(~asks)
+        for i in np.flatnonzero(asks).tolist():
+            near = answering[similarity.may_link(sizes[i], sizes[answering], 0)]
+            for j in near.tolist():
+                ours, theirs = top(int(settled[i])), top(int(settled[j]))
+                if ours != theirs and similarity.may_link(sizes[i], sizes[j], _differing(sets[i], sets[j])):
+                    root[ours] = theirs
+                    found.append((ids[i], ids[j]))
+        pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=_PAIRS)
 
-    return forest
+    return links
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, most_in_cell: int = 50_000) -> DataFrame:
@@ -292,17 +314,37 @@ def _tile_pairs(all_rows: DataFrame, first_rows: DataFrame, similarity: Similari
     total = all_rows.agg(F.sum(F.octet_length("keys") / 6)).first()[0] or 0
     bits = max(4, int(np.ceil(np.log2(1 + total / 4_000_000))))
 
+    # A key that more than most_in_cell sets have is also more common than that share of all keys in
+    # one window of keys at least. Those that are go on to an exact count.
+    @releasing
+    def common(batches):
+        held = []
+        for rows in itertools.chain(batches, [None]):
+            if rows is not None:
+                held += rows.column(0).to_pylist()
+            if held and (rows is None or sum(map(len, held)) > 6 * _WINDOW):
+                window = _keys(b"".join(held))
+                keys, counts = np.unique(window, return_counts=True)
+                yield pa.record_batch([pa.array(keys[counts * total > most_in_cell * len(window)].view(np.int64))], names=["key"])
+                held = []
+
+    found = all_rows.select("keys").mapInArrow(common, "key bigint").distinct().toArrow().column(0).to_numpy()
+    candidates = np.sort(found.view(_U))
+
     @releasing
-    def frequent(batches):
+    def counted(batches):
+        counts = np.zeros(len(candidates), np.int64)
         for rows in batches:
-            keys, counts = np.unique(_keys(b"".join(rows.column(0).to_pylist())), return_counts=True)
-            often = counts > 32
-            yield pa.record_batch([pa.array(keys[often].view(np.int64)), pa.array(counts[often])], names=["key", "count"])
-
-    # At most 10,000 keys can hold so many sets, whatever the table.
-    limit = max(most_in_cell, total / 10_000)
-    hot = all_rows.select("keys").mapInArrow(frequent, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
-    hot = {np.int64(row["key"]).astype(_U): int(row["count"] // limit) + 1 for row in hot.where(F.col("count") > limit).collect()}
+            keys = _keys(b"".join(rows.column(0).to_pylist()))
+            place = np.minimum(np.searchsorted(candidates, keys), len(candidates) - 1)
+            counts += np.bincount(place[candidates[place] == keys], minlength=len(candidates))
+        used = counts > 0
+        yield pa.record_batch([pa.array(candidates[used].view(np.int64)), pa.array(counts[used])], names=["key", "count"])
+
+    hot = {}
+    if len(candidates):
+        exact = all_rows.select("keys").mapInArrow(counted, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+        hot = {np.int64(row["key"]).astype(_U): int(row["count"] // most_in_cell) + 1 for row in exact.where(F.col("count") > most_in_cell).collect()}
     hot_keys = np.array(list(hot), _U)
 
     def in_cells(ids, keys, whose):
@@ -368,12 +410,26 @@ def _verified(texts: DataFrame, pairs: DataFrame, words: int, similarity: Simila
     failed = checked.where("NOT linked").select("a")
     if failed.isEmpty():
         return links
-    clusters = written(components(pairs), "clusters")
-    open_clusters = failed.join(clusters, F.col("a") == F.col("node")).select("component").distinct()
-    members = clusters.join(open_clusters, "component", "left_semi")
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / min(most_in_cell, 1000)).alias("blocks"))
-    members = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    meeting = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
-    cells = members.select("component", F.col("node").alias("doc_id"), F.explode(meeting).alias("cell")).join(exact, "doc_id")
-    found = cells.groupBy("component", "cell").applyInArrow(_exact_forest(similarity), "a bigint, b bigint")
+    # What the links hold together is settled. Of each cluster with a failed pair, only the sets outside its
+    # largest settled group are compared again, with all sets of the cluster.
+    clusters = components(pairs).withColumnRenamed("component", "cluster")
+    opened = written(failed.join(clusters, F.col("a") == F.col("node")).select("cluster").distinct(), "open-clusters")
+    settled = components(links).toDF("node", "of")
+    members = clusters.join(opened, "cluster", "left_semi").join(settled, "node", "left")
+    members = written(members.select("cluster", "node", F.coalesce("of", "node").alias("settled")), "open-members")
+    groups = members.groupBy("cluster", "settled").agg(F.count("*").alias("size"))
+    sizes = groups.groupBy("cluster").agg(F.max_by("settled", F.struct("size", "settled")).alias("largest"), F.sum("size").alias("all"), F.max("size").alias("most"))
+    blocks = [F.ceil(F.col(c) / min(most_in_cell, _BLOCK)).alias(name) for c, name in (("all", "columns"), ("outside", "rows"))]
+    sizes = written(sizes.withColumn("outside", F.col("all") - F.col("most")).where("outside > 0").select("cluster", "largest", *blocks), "open-sizes")
+
+    def every(count: str, number) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1), number)
+
+    # An outer set asks in every column of its row, and every set answers in every row of its column.
+    place = F.xxhash64("node")
+    asks = every("columns", lambda i: F.struct(F.pmod(place, "rows").alias("row"), i.alias("column"), F.lit(True).alias("asks")))
+    answers = every("rows", lambda i: F.struct(i.alias("row"), F.pmod(place, "columns").alias("column"), F.lit(False).alias("asks")))
+    cells = F.when(F.col("settled") == F.col("largest"), answers).otherwise(F.concat(asks, answers))
+    cells = members.join(sizes, "cluster").select("cluster", F.col("node").alias("doc_id"), "settled", F.inline(cells))
+    found = cells.join(exact, "doc_id").groupBy("cluster", "row", "column").applyInArrow(_exact_links(similarity), "a bigint, b bigint")
     return links.union(found)
