@@ -123,6 +123,11 @@ def _decode(model: LanguageModel, votes: np.ndarray) -> tuple[np.ndarray, np.nda
     return odds.argmax(1), ranked[:, -1], lead
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has a letter; not so for a null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_language(text: Column, model: LanguageModel, least_lead: float = 0.2) -> Column:
     """A struct of `lang`, `score` (0 to 1) and `ambiguous` for a text column.
 
@@ -145,4 +150,4 @@ def identify_language(text: Column, model: LanguageModel, least_lead: float = 0.
     none = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
     if not model.languages:
         return none
-    return F.when(text.rlike(r"\p{L}"), predicted(text)).otherwise(none)
+    return F.when(has_letters(text), predicted(text)).otherwise(none)

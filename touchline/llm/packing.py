@@ -176,23 +176,27 @@ def plan_sequences(counts: np.ndarray, window: int) -> list[tuple[int, int, int,
 
 
 def pack_pieces(pieces: DataFrame, window: int = 1024, rows_per_part: int = 100_000) -> DataFrame:
-    """Give each piece (any columns, with `doc_id`, `start` and `length` from 1 to `window`) its `sequence_id` and `offset`.
+    """Give each piece its `sequence_id` and `offset`.
 
-    Pieces of one length are numbered in parts, so a length that very many have is
-    spread over the tasks.
+    `pieces` has doc_id, start, a length from 1 to `window`, and any other columns, which stay as
+    they are; earlier columns named sequence_id and offset are replaced. Rows that repeat are
+    packed each, and without rows there are no sequences. Pieces of one length are numbered in
+    parts, so a length that very many have is spread over the tasks.
     """
     pieces = written(pieces, "token-pieces")
     parts = pieces.count() // rows_per_part + 8
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts)))
-    sizes = pieces.groupBy("length", "part").agg(F.count("*").alias("size"))
+    kept = F.struct(*[F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")]).alias("piece")
+    check = F.col("ids_crc32") if "ids_crc32" in pieces.columns else F.lit(0)
+    dealt = pieces.select("length", F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts)).alias("part"), "doc_id", "start", check.alias("check"), kept)
+    sizes = dealt.groupBy("length", "part").agg(F.count("*").alias("size"))
     counts = np.zeros(window + 1, np.int64)
     for row in sizes.groupBy("length").agg(F.sum("size").alias("size")).collect():
         counts[row["length"]] = row["size"]
     before = F.sum("size").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     sizes = sizes.select("length", "part", F.coalesce(before, F.lit(0)).alias("before"))
-    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "start", *[c for c in ("ids_crc32",) if c in pieces.columns]))
-    numbered = pieces.withColumn("within", within).join(sizes, ["length", "part"]).withColumn("number", F.col("before") + F.col("within") - 1)
+    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "start", "check"))
+    numbered = dealt.withColumn("within", within).join(sizes, ["length", "part"]).select("length", "piece", (F.col("before") + F.col("within") - 1).alias("number"))
     plan = pieces.sparkSession.createDataFrame(plan_sequences(counts, window), T.StructType.fromDDL(_PLAN)).withColumnRenamed("length", "of")
     here = (F.col("of") == F.col("length")) & (F.col("number") >= F.col("first")) & (F.col("number") < F.col("behind"))
-    placed = numbered.join(F.broadcast(plan), here).withColumn("sequence_id", F.col("sequence_from") + F.col("number") - F.col("first"))
-    return placed.select(*[c for c in pieces.columns if c != "part"], "sequence_id", "offset")
+    placed = numbered.join(F.broadcast(plan), here)
+    return placed.select("piece.*", (F.col("sequence_from") + F.col("number") - F.col("first")).alias("sequence_id"), "offset")
