@@ -2,12 +2,17 @@
 
 Each stage takes (spark, docs, tables_dir) and works on all that the one before it
 kept; `run` writes every result to the shared folder before the next stage reads it.
+
+`docs` has doc_id, text and lang; other columns stay as they are until packing. A doc_id names one
+document: rows that repeat it are judged by their own texts in the first two stages and stay or
+go together among near duplicates. Texts are read whole, however long. Without rows, every stage
+returns none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.languages import UNDETERMINED, identify_language, train_language_model
+from touchline.llm.languages import UNDETERMINED, has_letters, identify_language, train_language_model
 from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.packing import pack_pieces, token_pieces, tokenizer_file
 from touchline.llm.quality import quality_score, train_quality_model
@@ -16,15 +21,25 @@ from touchline.sources.tables import table_path
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts that have no letter."""
+    """Drop documents whose language cannot be told: texts without letters, and those between two languages.
+
+    Languages are learned from the documents that state theirs. Where none does, nothing can be
+    told apart, and all texts with a letter stay.
+    """
     model = train_language_model(docs)
-    return docs.where(identify_language(F.col("text"), model)["lang"] != UNDETERMINED)
+    if not model.languages:
+        return docs.where(has_letters(F.col("text")))
+    found = identify_language(F.col("text"), model)
+    return docs.where((found["lang"] != UNDETERMINED) & ~found["ambiguous"])
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality model, learned from the table `labels`, finds more likely bad than good."""
+    """Drop documents that the quality model, learned from the table `labels`, finds more likely bad than good.
+
+    Without labels of both kinds, the model has nothing to go by and all documents stay.
+    """
     model = train_quality_model(docs, spark.read.parquet(table_path(tables_dir, "labels")))
-    return docs.where(quality_score(F.col("text"), model) >= 0.5)
+    return docs.where(quality_score(F.col("text"), model) >= 0.5) if model.weights.any() else docs
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,8 +49,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
-    return pack_pieces(token_pieces(docs, tokenizer_file()))
+    """Tokenize the documents and place their pieces, with the token ids, in sequences of 1024 tokens."""
+    return pack_pieces(token_pieces(docs, tokenizer_file(), with_ids=True))
 
 
 STAGES = [
