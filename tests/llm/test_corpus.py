@@ -186,6 +186,21 @@ def test_archives_round_trip(spark, scratch):
         assert bytes(row["payload"]) == (b"" if revisit else payload)
 
 
+def test_archives_of_large_pages_repeated_rows_and_no_rows(spark, scratch):
+    """A page of 50 MB, equal pages of 2 MB, a repeated row, a repeated page_id with another text, a row without page_id."""
+    pages = [(1, "abcdefg\n", 6_250_000), (3, "é", 1_000_000), (2, "é", 1_000_000), (7, "a", 1), (7, "a", 1), (7, "b", 1), (None, "b", 1)]
+    table = spark.createDataFrame(pages, "page_id long, first string, times int").selectExpr("page_id", "'u' AS url", "repeat(first, times) AS html", "first")
+    warc.write_pages(table, f"{scratch}/warc")
+    rows = warc.read_archives(spark, f"{scratch}/warc").selectExpr("record_id", "record_type", "refers_to", "payload_bytes", "sha(payload) AS sha").collect()
+    found = sorted((r["record_id"], r["record_type"], r["refers_to"], r["payload_bytes"]) for r in rows if r["record_type"] == "response")
+    assert found == [("<urn:page:1>", "response", None, 50_000_000), ("<urn:page:2>", "response", None, 2_000_000)] + [("<urn:page:7>", "response", None, 1)] * 3
+    assert {r["sha"] for r in rows if r["payload_bytes"] == 50_000_000} == {hashlib.sha1(b"abcdefg\n" * 6_250_000).hexdigest()}
+    revisits = sorted((r["record_id"], r["refers_to"]) for r in rows if r["record_type"] == "revisit")
+    assert revisits == [("<urn:page:3>", "<urn:page:2>"), ("<urn:page:>", "<urn:page:7>")]
+    warc.write_pages(table.where("false"), f"{scratch}/none")
+    assert warc.read_archives(spark, f"{scratch}/none").count() == 0
+
+
 def test_salvage_of_damaged_archives():
     """Records with deliberately damaged bytes between sound ones."""
     record = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <%d>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"

@@ -15,17 +15,19 @@ import re
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.llm.workers import batch, ship_package
+from touchline.llm.workers import batch, ship_package, written
 
 RECORDS = "file string, offset bigint, length bigint, record_type string, record_id string, target_uri string, refers_to string, payload_digest string, payload_bytes bigint, payload binary, damage string"
 _RECORDS = pa.schema([(n, {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}[t]) for n, t in map(str.split, RECORDS.split(", "))])
 _VERSION, _MEMBER = re.compile(rb"WARC/\d\.\d\r\n"), re.compile(rb"\x1f\x8b\x08")
 _FIELD = re.compile(rb"^([^:\r\n]+):[ \t]*([^\r\n]*)", re.MULTILINE)
 _END = b"\r\n\r\n"
+#: How many pages an archive takes, by their size class.
+_MOST_RECORDS = (4096, 256, 16, 1)
 
 
 @F.arrow_udf(T.StringType())
@@ -50,12 +52,20 @@ def write_pages(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z
     With `compression` gzip, every record is a gzip member; the files then still end in .txt.
     The payload is the html in UTF-8, a null one is empty. Of rows with equal payloads, that
     with the least page_id becomes a response and the others revisit it without the payload.
+    Rows that repeat a page_id get a record each, and a table without rows gives archives without records.
+
+    Equal payloads are found by their digests alone, so no html is gathered with its copies.
+    Large pages go to archives of their own with fewer records, so that every archive holds up to
+    256 MiB before packing, or a single page.
     """
     ship_package(pages.sparkSession)
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", F.regexp_replace("url", r"\s", "%20").alias("url"), html.alias("html"), F.octet_length(html).alias("size"), F.sha1(html).alias("sha"))
-    firsts = pages.groupBy("sha", "size").agg(F.min("page_id").alias("first"))
-    pages = pages.join(firsts, ["sha", "size"]).withColumn("digest", _base32("sha"))
+    digests = written(pages.select("page_id", "size", "sha"), "payload-digests")
+    firsts = digests.groupBy("sha", "size").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    copies = digests.join(written(firsts, "repeated-payloads"), ["sha", "size"]).where("NOT page_id <=> first")
+    copies = written(copies.select(F.col("page_id").alias("copy"), F.col("sha").alias("same"), "first").distinct(), "revisits")
+    pages = pages.join(copies, F.col("page_id").eqNullSafe(F.col("copy")) & (F.col("sha") == F.col("same")), "left").withColumn("digest", _base32("sha"))
     response = F.col("first").isNull() | F.col("page_id").eqNullSafe(F.col("first"))
     name = F.format_string("<urn:page:%s>", F.coalesce(F.col("page_id").cast("string"), F.lit("")))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit(_END.decode()))
@@ -76,8 +86,15 @@ def write_pages(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z
     separator = _END.decode()
     if compression == "gzip":
         record, separator, compression = _member(F.concat(record, F.lit(separator))).cast("string"), "\0", "none"
-    writer = pages.select(record.alias("value")).write.option("lineSep", separator).option("compression", compression)
-    writer.option("maxRecordsPerFile", 5000).text(folder)
+    sizes = digests.select(_size_class().alias("class")).distinct().collect() or [(0,)]
+    for (number,) in sizes:
+        writer = pages.where(_size_class() == number).select(record.alias("value")).write.mode("append")
+        writer.option("lineSep", separator).option("compression", compression).option("maxRecordsPerFile", _MOST_RECORDS[number]).text(folder)
+
+
+def _size_class() -> Column:
+    """The place in _MOST_RECORDS of a page's size: up to 64 KiB, 1 MiB, 16 MiB, or more."""
+    return F.when(F.col("size") <= 1 << 16, 0).when(F.col("size") <= 1 << 20, 1).when(F.col("size") <= 1 << 24, 2).otherwise(3)
 
 
 def _record(data: bytes, at: int) -> tuple[int, tuple] | str:
@@ -180,7 +197,7 @@ def read_archive(data: bytes):
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives under a path, plain or gzip, and their gaps (`record_type` gap, with `damage`).
 
-    An archive is read by one task, so it has to fit into memory; `write_pages` keeps them small.
+    An archive is read by one task, so it has to fit into memory; `write_pages` bounds their size.
     """
     ship_package(spark)
 
