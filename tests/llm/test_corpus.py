@@ -76,7 +76,23 @@ def test_quality(spark, odd):
 def test_license_expressions():
     assert licenses.read_expression("MIT OR GPL-3.0-only AND Apache-2.0") == (["mit", "gpl-3", "apache-2"], 0.1)
     assert licenses.read_expression("(MIT OR GPL-3.0-only) AND GPL-2.0+ WITH Classpath-exception-2.0")[1] == pytest.approx(0.6)
-    assert [licenses.read_expression(x) for x in ("", "(MIT", "OR", "MIT )", "()")] == [None] * 5
+    assert [licenses.read_expression(x) for x in ("", "(MIT", "OR", "MIT )", "()", "see below", "the MIT")] == [None] * 7
+    prose = {"MIT and the rest": ["mit"], "MIT with love": ["mit"], "MIT for all": ["mit"], "(Apache-2.0).": ["apache-2"], "MIT.": ["mit"], "BSD-3-Clause OR LicenseRef-Ours": ["bsd-3", "licenseref-ours"]}
+    assert {x: licenses.read_expression(x)[0] for x in prose} == prose
+
+
+def test_license_phrases_by_hand(spark):
+    """Places and labels of the base phrases, found word by word, on random texts of their words."""
+    rng = random.Random(12)
+    parts = [*licenses.PHRASES, *"under the mit license apache version 2 cc by nc CC, BY-NC x é".split()]
+    texts = [rng.choice(["-", "\n", " "]).join(rng.choice(parts) for _ in range(rng.randrange(30))) for _ in range(200)]
+    found = frame(spark, texts).select("doc_id", licenses.scan_licenses(F.col("text")).alias("x")).select("doc_id", "x.*").collect()
+    for r in found:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[r["doc_id"]]))
+        places = sorted((i, x) for p, x in licenses.PHRASES.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split())
+        ends = (places[0][0], places[-1][0]) if places else (None, None)
+        assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"]) == (len(words), len(places), *ends)
+        assert r["base_labels"] == ",".join(sorted({x for _, x in places}))
 
 
 def test_license_scan(spark, odd):

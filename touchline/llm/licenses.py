@@ -46,13 +46,22 @@ DEMANDS = {
     "mpl": 0.4, "mpl-2": 0.4, "epl": 0.4, "lgpl": 0.5, "cc-by-sa": 0.6, "gpl": 0.7, "gpl-2": 0.7, "gpl-3": 0.7, "agpl": 0.8,
     "cc-by-nd": 0.9, "cc-by-nc": 0.9,
 }
+#: Identifiers that may stand behind a tag, as `license_name` gives them. References to a text of one's own also may.
+KNOWN = frozenset(DEMANDS) | frozenset(
+    "0bsd afl-1.1 afl-2.1 afl-3 agpl-1 agpl-3 apache-1 apache-1.1 apsl-1 apsl-2 artistic-1 artistic-2 blueoak-1 bsd-1 bsd-3-clear bsd-4 bsl-1 busl-1.1 "
+    "cc-by-nc-nd cc-by-nc-sa cddl-1 cddl-1.1 cecill-2 cecill-2.1 cecill-b cecill-c cpl-1 curl ecl-2 efl-2 epl-1 epl-2 eupl-1.1 eupl-1.2 fsfap ftl "
+    "gfdl-1.1 gfdl-1.2 gfdl-1.3 gpl-1 hpnd icu ijg imagemagick intel ipa ipl-1 lgpl-2 lgpl-2.1 lgpl-3 libpng lppl-1.3c mit-0 mpl-1 mpl-1.1 ms-pl ms-rl "
+    "mulanpsl-2 ncsa npl-1.1 odbl-1 odc-by-1 ofl-1.1 openssl osl-1 osl-2.1 osl-3 pddl-1 php-3 php-3.01 postgresql psf-2 python-2 qpl-1 ruby sgi-b-2 "
+    "sspl-1 tcl unicode-3 unicode-dfs-2016 upl-1 vim w3c wtfpl x11 zlib zpl-2.1".split()
+)
+_OWN_TEXT = re.compile(r"licenseref-[a-z0-9.-]+")
 RESULT = "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double"
 _FIELDS = [pa.field(n, {"bigint": pa.int64(), "string": pa.string(), "double": pa.float64()}[t]) for n, t in map(str.split, RESULT.split(", "))]
 
 #: Letters, digits and all bytes of non-ASCII characters are word bytes; others become spaces.
 _WORDS = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in LOWER)
 _EXPRESSION = re.compile(r"spdx-license-identifier\s*:\s*([^\r\n*<>\"']*)", re.IGNORECASE | re.ASCII)
-_TOKEN = re.compile(r"[()]|[A-Za-z0-9.+-]+")
+_TOKEN = re.compile(r"[()]|[A-Za-z0-9.+-]*[A-Za-z0-9+]")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 
 
@@ -78,7 +87,8 @@ def read_expression(expression: str) -> tuple[list[str], float] | None:
     """The licenses of an expression and what it demands, or None where it is malformed.
 
     `a OR b` leaves the choice, so it demands the lesser; `a AND b` binds to both,
-    so the greater; `a WITH exception` relaxes a by a tenth. AND binds before OR.
+    so the greater; `a WITH exception` relaxes a by a tenth. AND binds before OR. The
+    expression ends before the first word that is neither an operator nor a known identifier.
     """
     output, waiting, names = [], [], []
 
@@ -102,7 +112,13 @@ def read_expression(expression: str) -> tuple[list[str], float] | None:
                 waiting.append(word)
                 operand_next = True
             elif operand_next and word not in _BINDING and word != ")":
-                if waiting and waiting[-1] == "with":
+                excepted = bool(waiting) and waiting[-1] == "with"
+                if not (re.search(r"-exception|-note$", word) if excepted else license_name(word) in KNOWN or _OWN_TEXT.fullmatch(word)):
+                    if output and waiting and waiting[-1] != "(":
+                        waiting.pop()  # "and" or "with" began the prose behind the expression
+                        break
+                    return None
+                if excepted:
                     output.append(0.0)
                 else:
                     names.append(license_name(token))
@@ -161,6 +177,7 @@ def scan_licenses(text: Column) -> Column:
     `first_word` and `last_word` the smallest and largest of their first words (from
     0; null without any); `base_labels` and `labels` list the licenses of PHRASES and
     of all phrases and tags, distinct, sorted and joined by commas; `score` is what
-    the strictest notice demands, 0 without one. A null counts as an empty text.
+    the strictest notice demands, 0 without one. A null counts as an empty text. Every row is
+    scanned for itself and whole, so repeated rows give the same, and a table without rows gives none.
     """
     return F.arrow_udf(_scan, RESULT)(text)

@@ -31,7 +31,7 @@ _PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 #: How many keys are looked at together for common ones.
 _WINDOW = 2_000_000
 #: Sets that are compared exactly with as many others at a time.
-_BLOCK = 1000
+_BLOCK = 256
 #: Tiles up to this size are compared many at a time.
 _SMALL_TILE = 64
 _SETS = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
