@@ -9,4 +9,6 @@
   named by batch id; a re-executed batch rewrites the same folder, so
   restarts neither lose nor double lines. No watermark is used: a late file
   is counted when it arrives.
+* `missing_files`: files that are overdue, reported once each while the others
+  arrive, and cleared when they come.
 """
