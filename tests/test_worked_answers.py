@@ -1,11 +1,14 @@
-"""Answers worked out by hand from seven invented appearance rows."""
+"""Answers worked out by hand from a few invented appearance rows and landing lines."""
+
+import datetime as dt
 
 import pytest
 
+from touchline.operators import landing as ld
 from touchline.operators import profiles as pr
 from touchline.operators import questions as q
 from touchline.operators import tokens as tk
-from touchline.schema import APPEARANCE_SCHEMA
+from touchline.schema import APPEARANCE_SCHEMA, LINE_SCHEMA
 
 TWICE = "G3' G45'"
 LATE = "G90+2' Y90+5'"
@@ -37,6 +40,7 @@ IN_ANY_ORDER = {
     tk.true_goal_totals: [("BRA", "CID", 1), ("TUR", "ALP", 4)],
     tk.goal_minute_histogram: [(3, 2), (45, 2), (90, 1)],
     tk.event_code_counts: [("BRA", "G", 1), ("BRA", "MP", 1), ("BRA", "P", 1), ("BRA", "Y", 1), ("TUR", "G", 4), ("TUR", "OG", 1)],
+    tk.coach_records: [("C", 3, 2, 7, 5, 1)],
     tk.penalty_conversion: [("BRA", "ALP", 1, 1, 0.5)],
     pr.all_team_scorers: [("BRA", "CID", 1), ("BRA", "DOT", 1), ("TUR", "ALP", 2), ("TUR", "BET", 1)],
     pr.all_player_match_counts: [("ALP", 3), ("BET", 1), ("CID", 2), ("DOT", 1)],
@@ -60,3 +64,30 @@ def test_ordered_answers(appearances, question):
 @pytest.mark.parametrize("question", IN_ANY_ORDER)
 def test_answers(appearances, question):
     assert sorted(tuple(r) for r in question(appearances).collect()) == IN_ANY_ORDER[question]
+
+
+def test_lineups(spark):
+    def listed(match, starters, captains):
+        positions = ["C"] * captains + ["GK"] + [None] * (starters - captains - 1)
+        return [("1", match, "TUR", "C", "S", "9", f"P{i}", position, None) for i, position in enumerate(positions)]
+
+    bench = [("1", "m1", "TUR", "C", "N", "9", "SUB", "GK", None), ("1", "m1", "TUR", "C", None, "9", "?", None, None)]
+    rows = listed("m1", 11, 1) + bench + listed("m2", 10, 1) + listed("m3", 11, 2)
+    found = pr.lineup_checks(spark.createDataFrame(rows, APPEARANCE_SCHEMA)).collect()
+    assert sorted(tuple(r) for r in found) == [("m1", "TUR", 11, 1, 2, 1, 13, True), ("m2", "TUR", 10, 0, 1, 1, 10, False), ("m3", "TUR", 11, 0, 1, 2, 11, False)]
+
+
+def test_career_spans(spark):
+    listed = [("9", "m1", "ALP"), ("10", "m2", "ALP"), ("10", "m3", "ALP"), ("10", "m3", "ALP"), ("round", "match", "player"), ("3", "m4", None)]
+    rows = [(number, match, "TUR", "C", "S", "9", player, None, None) for number, match, player in listed]
+    found = pr.player_career_span(spark.createDataFrame(rows, APPEARANCE_SCHEMA)).collect()
+    assert sorted(tuple(r) for r in found) == [("ALP", "TUR", 9, 10, 2, 3, 4), ("player", "TUR", None, None, 1, 1, 1)]
+
+
+def test_landing_files(spark):
+    early, late = dt.datetime(2026, 5, 1, 8), dt.datetime(2026, 5, 2, 9)
+    texts = [("a", 1, early, "1,2,3,4,5,6,7,8,9"), ("a", 2, late, ""), ("a", 4, early, ",,,,,,,,,"), ("b", 7, late, "1,2")]
+    lines = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], LINE_SCHEMA)
+    assert sorted(tuple(r) for r in ld.line_field_profile(lines).collect()) == [(1, 1), (2, 1), (9, 1), (10, 1)]
+    found = sorted(tuple(r) for r in ld.landing_file_summary(lines).collect())
+    assert found == [("a", 3, 1, 1, 4, early, late), ("b", 1, 1, 7, 7, late, late)]
