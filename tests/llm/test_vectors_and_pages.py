@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.llm.hard_negatives import hard_negatives
+from touchline.llm.hard_negatives import _BLOCK_DDL, _against_all, hard_negatives
 from touchline.llm.main_text import between_surge_and_dive, extract_main_text
 from touchline.llm.vector_codes import Codebook, compress_vectors
 
@@ -54,6 +54,13 @@ def test_hard_negatives(spark, table):
     assert sorted(tuple(r) for r in found) == expected
 
 
+def test_copies_of_anchors_are_not_broadcast(spark):
+    """However small the anchors are, their copies for all blocks may not fit the driver."""
+    blocks = spark.createDataFrame([(0, b"", b"", b"", b"", b"")], _BLOCK_DDL)
+    found = _against_all((blocks, 1), (blocks, 1), None)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hard_negatives_of_few_rows(spark):
     """Anchors with fewer positives and negatives than asked for; scores of 0 and below; no rows at all."""
     rows = [(0, [1.0] * 8, 1), (1, [1.0] * 8, 1), (2, [0.5] * 8, 2), (3, [-1.0] * 8, 1), (4, [0.0] * 8, 2), (5, [0.0] * 8, 1)]

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from touchline.llm.integers import as_matrix, integer_vectors
-from touchline.llm.workers import batch, releasing, ship_package, written
+from touchline.llm.workers import batch, release_memory, ship_package, written
 
 _BLOCK = pa.schema([("block", pa.int64()), ("ids", pa.binary()), ("labels", pa.binary()), ("vectors", pa.binary()), ("rows", pa.binary()), ("limits", pa.binary())])
 _BLOCK_DDL = "block bigint, ids binary, labels binary, vectors binary, rows binary, limits binary"
 _FOUND = pa.schema([("anchor", pa.int64()), ("slot", pa.int64()), ("score", pa.int64()), ("vec_id", pa.int64())])
+#: Blocks of anchors that meet a block of candidates at a time.
+_MEETING = 64
 _FOUND_DDL = "anchor bigint, slot bigint, score bigint, vec_id bigint"
 
 
@@ -51,25 +53,36 @@ def _blocks(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
     return rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks))).groupBy("block").applyInArrow(pack, _BLOCK_DDL), blocks
 
 
-def _against_all(anchors: DataFrame, candidates: DataFrame, blocks: int, choose) -> DataFrame:
-    """What `choose` finds for each anchor in every block of candidates: slots with places among them."""
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
-    asked = anchors.select(*[F.col(c).alias(f"anchor_{c}") for c in ("ids", "labels", "vectors", "rows", "limits")], every.alias("block"))
+def _against_all(anchors: tuple[DataFrame, int], candidates: tuple[DataFrame, int], choose) -> DataFrame:
+    """What `choose` finds for each anchor in every block of candidates: slots with places among them.
 
-    @releasing
-    def search(batches):
-        for table in batches:
-            for row in zip(*table.columns, strict=True):
-                ids, labels, vectors, rows, limits, other_ids, other_labels, others = (np.frombuffer(x.as_buffer(), np.int64) for x in row)
+    Both are blocks and their number. Some blocks of anchors at a time meet one of candidates, and
+    are shuffled for that: the copies of all anchors are too many to be broadcast.
+    """
+    (asking, asking_blocks), (offered, blocks) = anchors, candidates
+    parts = -(-asking_blocks // _MEETING)
+
+    def each(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
+
+    def columns(table: pa.Table, *names: str):
+        return ([np.frombuffer(x.as_buffer(), np.int64) for x in row] for row in zip(*map(table.column, names), strict=True))
+
+    def search(asked: pa.Table, met: pa.Table) -> pa.Table:
+        none = np.zeros(0, np.int64)
+        found = [(none, none, none, none)]
+        for other_ids, other_labels, others in columns(met, "ids", "labels", "vectors"):
+            for ids, labels, vectors, rows, limits in columns(asked, "ids", "labels", "vectors", "rows", "limits"):
                 scores = inner_products(vectors.reshape(len(ids), -1), others.reshape(len(other_ids), -1))
-                found = [(rows[:0], rows[:0], rows[:0], rows[:0])]
                 for i, own_limits in enumerate(limits.reshape(len(ids), -1)):
                     for slot, places in choose(ids[i], labels[i], own_limits, scores[i], other_ids, other_labels):
                         found.append((np.full(len(places), rows[i]), np.full(len(places), slot), scores[i, places], other_ids[places]))
-                yield batch(_FOUND, *map(np.concatenate, zip(*found, strict=True)))
+        release_memory()
+        return pa.Table.from_batches([batch(_FOUND, *map(np.concatenate, zip(*found, strict=True)))])
 
-    met = asked.join(candidates.select("block", "ids", "labels", "vectors"), "block").drop("block")
-    return met.mapInArrow(search, _FOUND_DDL)
+    asking = asking.withColumn("part", F.col("block") % parts).withColumn("block", each(blocks))
+    offered = offered.select("block", "ids", "labels", "vectors", each(parts).alias("part"))
+    return asking.groupBy("block", "part").cogroup(offered.groupBy("block", "part")).applyInArrow(search, _FOUND_DDL)
 
 
 def _first(found: DataFrame, count: int, *group: str) -> DataFrame:
@@ -103,15 +116,15 @@ def hard_negatives(
     labelled = vectors.where("vec_id IS NOT NULL AND label IS NOT NULL")
     rows = integer_vectors(labelled, scale, vec_id=F.col("vec_id").cast("bigint"), label=F.col("label").cast("bigint"), asks=F.coalesce(anchors, F.lit(False)))
     candidates, blocks = _blocks(rows.withColumn("limits", F.array().cast("array<bigint>")), block_rows)
-    candidates = written(candidates, "vector-blocks")
+    candidates = written(candidates, "vector-blocks"), blocks
     asking = rows.where("asks").drop("asks")
 
     def same_label(anchor, label, limits, scores, ids, labels):
         own = np.flatnonzero((labels == label) & (ids != anchor))
         yield 0, own[best(scores[own], ids[own], positives)]
 
-    asked = _blocks(asking.withColumn("limits", F.array().cast("array<bigint>")), 256)[0]
-    found = _first(_against_all(asked, candidates, blocks, same_label), positives, "anchor").where("score >= 0")
+    asked = _blocks(asking.withColumn("limits", F.array().cast("array<bigint>")), 256)
+    found = _first(_against_all(asked, candidates, same_label), positives, "anchor").where("score >= 0")
     # Hundredths of a score, without products that leave a long.
     hundred, rest = F.expr("score div 100"), F.col("score") % 100
     upper, lower = hundred * most + F.floor(rest * most / 100), hundred * least + F.ceil(rest * least / 100)
@@ -132,8 +145,8 @@ def hard_negatives(
             own = inside[slots == slot]
             yield slot, own[best(scores[own], ids[own], negatives)]
 
-    asked = _blocks(asking.join(limits, "row"), 256)[0]
-    kept = _first(_against_all(asked, candidates, blocks, each_slot), negatives, "anchor", "slot").drop("number")
+    asked = _blocks(asking.join(limits, "row"), 256)
+    kept = _first(_against_all(asked, candidates, each_slot), negatives, "anchor", "slot").drop("number")
     # A window holds its own slot and those below, down to its lower limit.
     merged = kept.join(windows, "anchor").where("score BETWEEN lower AND upper")
     ranked = _first(merged, negatives, "anchor", "positive")
