@@ -2,9 +2,10 @@
 
 import unicodedata
 
+import pyarrow as pa
 from table_helpers import rows_of
 
-from touchline.functions.names import WHITE_SPACE
+from touchline.functions.names import WHITE_SPACE, _each_once
 from touchline.operators.cleaning import clean_appearances, unusable_appearances
 from touchline.operators.playing_time import player_minutes
 from touchline.plans import store as ps
@@ -32,6 +33,13 @@ def test_spellings_meet_and_junk_is_set_aside(spark):
     assert rows_of(unusable_appearances(a)) == sorted(junk, key=repr)
 
 
+def test_each_distinct_value_is_cleaned_once():
+    cleaned = []
+    found = _each_once(pa.array(["a", None, "b", "a"]), lambda s: cleaned.append(s) or s.upper())
+    assert found.to_pylist() == ["A", None, "B", "A"]
+    assert cleaned == ["a", "b"]
+
+
 def test_minutes_follow_entries_exits_and_extra_time(spark):
     rows = [
         _row(player="FULL", event="G10' P20' OG30'"),
