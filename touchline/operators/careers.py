@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.dealing import deal
 from touchline.operators.matches import goals_of_row
 
 
@@ -21,12 +22,15 @@ def squad_spells(clean: DataFrame) -> DataFrame:
     """The unbroken spells of each player in a team's squad, and the team's rounds missed in between.
 
     A team's rounds are numbered without gaps. A player's own numbering keeps pace with that as
-    long as no round is missed, so the difference of the two tells spells apart.
+    long as no round is missed, so the difference of the two tells spells apart. Rows are
+    dealt twice, by the team's round and by player.
     """
-    listed = _by_round(clean).select("Team", "PlayerName", "Round").distinct()
+    count = clean.count()
+    listed = deal(_by_round(clean).select("Team", "PlayerName", "Round"), count, "Team", "Round").distinct()
     rounds = listed.select("Team", "Round").distinct().withColumn("n", F.row_number().over(Window.partitionBy("Team").orderBy("Round")))
     player = Window.partitionBy("Team", "PlayerName")
-    runs = listed.join(rounds, ["Team", "Round"]).withColumn("run", F.col("n") - F.row_number().over(player.orderBy("n")))
+    numbered = deal(listed.join(deal(rounds, count, "Team", "Round"), ["Team", "Round"]), count, "Team", "PlayerName")
+    runs = numbered.withColumn("run", F.col("n") - F.row_number().over(player.orderBy("n")))
     spells = runs.groupBy("Team", "PlayerName", "run").agg(
         F.min("Round").alias("FirstRound"), F.max("Round").alias("LastRound"), F.count("*").alias("Rounds"), F.min("n").alias("from"), F.max("n").alias("to")
     )
