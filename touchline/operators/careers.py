@@ -46,7 +46,8 @@ def scoring_record_history(clean: DataFrame, stored: Callable[[DataFrame], DataF
     dealt into ranges, and each range starts from the highest total of the ranges before it.
     `stored` writes a table and reads it back, which fixes the ranges.
     """
-    scored = _by_round(clean).groupBy("Team", "PlayerName", "Round").agg(F.sum(goals_of_row()).alias("scored")).where("scored > 0")
+    scorers = _by_round(clean).withColumn("goals", goals_of_row()).where("goals > 0")
+    scored = scorers.groupBy("Team", "PlayerName", "Round").agg(F.sum("goals").alias("scored"))
     so_far = F.sum("scored").over(Window.partitionBy("Team", "PlayerName").orderBy("Round"))
     totals = stored(scored.select("Team", "PlayerName", "Round", so_far.alias("Goals")))
     tops = totals.groupBy("Round").agg(F.max("Goals").alias("top"))
