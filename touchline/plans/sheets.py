@@ -89,11 +89,13 @@ def _publish(spark: SparkSession, store: str, table: VersionedTable, answer) ->
     since, now = table.newest(), source.newest()
     if since == now:
         return
-    changed = source.changed_keys(since)
+    changed, count = source.changed_keys(since), source.changed_rows(since)
     values = [c for c in table.schema.names if c not in table.key]
-    change = answer(clean_appearances(source.read(now).join(changed, "match_id", "left_semi")))
+    # What was never published has changed as a whole.
+    rows = source.read(now).join(changed, "match_id", "left_semi") if since else source.read(now)
+    change = answer(clean_appearances(rows, count))
     if since:
-        gone = answer(clean_appearances(source.read(since).join(changed, "match_id", "left_semi")))
+        gone = answer(clean_appearances(source.read(since).join(changed, "match_id", "left_semi"), count))
         change = change.unionByName(gone.select(*table.key, *[(-F.col(c)).alias(c) for c in values]))
         change = change.groupBy(*table.key).agg(*[F.sum(c).alias(c) for c in values]).where(" OR ".join(f"{c} <> 0" for c in values))
         before = table.read().select(*table.key, *[F.col(c).alias(f"_{c}") for c in values])

@@ -71,6 +71,10 @@ class VersionedTable:
             keys = keys.union(self.spark.read.schema(self.schema).parquet(path).select(*self.key))
         return keys.distinct()
 
+    def changed_rows(self, since: int) -> int:
+        """How many rows were written in changes after version `since`."""
+        return sum(self.spark.read.schema(self.schema).parquet(path).count() for number, kind, path in self.versions() if number > since and kind == _CHANGES)
+
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Replace the rows of every key that `rows` has. `number` orders the new version, by default behind all others."""
         number = number or self.newest() + 1
