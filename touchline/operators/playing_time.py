@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.events import token_code, token_minute, token_strings
-from touchline.operators.matches import goals, goals_of_row, results
+from touchline.operators.dealing import deal
+from touchline.operators.matches import MATCH, goals, goals_of_row, results
 
 NORMAL_TIME, EXTRA_TIME = 90, 120
 _ENTERS = ("I",)
@@ -18,10 +19,11 @@ def playing_times(a: DataFrame) -> DataFrame:
     the first I token; both play until the first O, R or RSY token from then on, or to the
     end. A match in which anything happens after minute 90 lasts 120 minutes. Added time and
     minutes above 120 don't count. Only the matches with extra time are joined, one row for each.
+    The result is dealt by match.
     """
-    match = ["round_id", "match_id"]
+    match, count = list(MATCH), a.count()
     times = F.transform(token_strings("event"), lambda t: F.struct(token_code(t).alias("code"), token_minute(t).alias("minute")))
-    rows = a.select(
+    rows = deal(a, count, *match).select(
         *match,
         "team",
         "player_name",
@@ -34,7 +36,7 @@ def playing_times(a: DataFrame) -> DataFrame:
         chosen = F.filter("times", lambda t: t["code"].isin(*codes) & (t["minute"] >= since))
         return F.array_min(F.transform(chosen, lambda t: t["minute"]))
 
-    longer = rows.filter(F.exists("times", lambda t: t["minute"] > NORMAL_TIME)).select(*match).distinct()
+    longer = deal(rows.filter(F.exists("times", lambda t: t["minute"] > NORMAL_TIME)).select(*match), count, *match).distinct()
     entered = rows.withColumn("entered", F.when(F.col("starts"), F.lit(0)).otherwise(first(_ENTERS, F.lit(0))).cast("bigint"))
     stays = entered.select(*match, "team", "player_name", "goals", "entered", first(_LEAVES, F.col("entered")).alias("exit"))
     end = F.when(F.col("longer"), EXTRA_TIME).otherwise(NORMAL_TIME)
@@ -64,20 +66,20 @@ def goals_while_playing(a: DataFrame) -> DataFrame:
 
     Takes cleaned appearance rows and counts matches with two teams. A goal falls into a row's
     time after the minute of entering, up to that of leaving; goals without a minute fall into
-    nobody's. A row meets the moments of its match that had goals, never other rows.
+    nobody's. Rows are dealt by match once and meet the short list of its moments with goals.
     """
+    moment = F.struct("Minute", "Team", "Scored")
+    moments = goals(a).groupBy("RoundId", "MatchId", "Minute", "Team").agg(F.sum("Scored").alias("Scored")).where("Minute IS NOT NULL")
+    moments = moments.groupBy("RoundId", "MatchId").agg(F.collect_list(moment).alias("moments"))
     teams = results(a).select("RoundId", "MatchId", "Team", F.col("GoalsFor").alias("all_for"), F.col("GoalsAgainst").alias("all_against"))
-    played = playing_times(a).where("entered IS NOT NULL").select(F.col("round_id").alias("RoundId"), F.col("match_id").alias("MatchId"), F.col("team").alias("Team"), "player_name", "entered", "left")
-    rows = played.join(teams, ["RoundId", "MatchId", "Team"]).groupBy(*teams.columns, "player_name", "entered", "left").agg(F.count("*").alias("rows"))
-    moments = goals(a).groupBy("RoundId", "MatchId", "Minute", F.col("Team").alias("scorer")).agg(F.sum("Scored").alias("scored"))
-    during = (F.col("Minute") > F.col("entered")) & (F.col("Minute") <= F.col("left"))
-    inside = rows.join(moments.where("Minute IS NOT NULL"), ["RoundId", "MatchId"]).where(during)
-    player = ["Team", "player_name"]
-    own = F.col("scorer") == F.col("Team")
-    inside = inside.groupBy(*player).agg(
-        F.sum(F.when(own, F.col("scored") * F.col("rows"))).alias("for"), F.sum(F.when(~own, F.col("scored") * F.col("rows"))).alias("against")
-    )
-    whole = rows.groupBy(*player).agg(F.sum(F.col("all_for") * F.col("rows")).alias("MatchGoalsFor"), F.sum(F.col("all_against") * F.col("rows")).alias("MatchGoalsAgainst"))
-    both = whole.join(inside, player, "left")
-    during = [F.coalesce(c, F.lit(0)).cast("bigint").alias(name) for c, name in (("for", "GoalsFor"), ("against", "GoalsAgainst"))]
-    return both.select("Team", F.col("player_name").alias("PlayerName"), *during, "MatchGoalsFor", "MatchGoalsAgainst")
+    teams = teams.join(moments, ["RoundId", "MatchId"], "left").withColumnsRenamed({"RoundId": "round_id", "MatchId": "match_id"})
+    teams = deal(teams, a.count(), *MATCH)
+    played = playing_times(a).where("entered IS NOT NULL")
+    rows = played.withColumnRenamed("team", "own").join(teams, list(MATCH)).where("own = Team")
+
+    def scored(own: bool) -> Column:
+        during = F.filter("moments", lambda m: (m["Minute"] > F.col("entered")) & (m["Minute"] <= F.col("left")) & ((m["Team"] == F.col("Team")) == own))
+        return F.coalesce(F.aggregate(during, F.lit(0).cast("bigint"), lambda total, m: total + m["Scored"]), F.lit(0))
+
+    sums = {"GoalsFor": scored(True), "GoalsAgainst": scored(False), "MatchGoalsFor": F.col("all_for"), "MatchGoalsAgainst": F.col("all_against")}
+    return rows.groupBy("Team", F.col("player_name").alias("PlayerName")).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
