@@ -52,6 +52,11 @@ def test_results(spark, season):
     assert ("2", "7", "AAA", 1, 0, 1) in rows_of(mt.match_scores(season))
 
 
+def test_an_event_is_searched_for_tokens_once(season):
+    plan = mt.match_scores(season)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
+
+
 def test_a_timeline(spark, season):
     found = [tuple(r) for r in mt.score_timeline(season).orderBy("RoundId", "MatchId", "GoalsFor", "Team").collect()]
     assert sorted(found, key=str) == sorted(

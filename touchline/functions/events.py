@@ -94,6 +94,11 @@ def token_added(token="token") -> Column:
     return F.when(t.contains("+"), F.substring_index(t, "+", -1).try_cast("int"))
 
 
+def token_codes(event="event") -> Column:
+    """The codes of the event's tokens, left to right; null for a null event."""
+    return F.regexp_extract_all(_col(event), F.lit(TOKEN_PATTERN), 1)
+
+
 def goal_token_count(event="event", code: str = GOAL_CODE) -> Column:
     """Number of tokens whose code is exactly `code`, without exploding the row.
 
@@ -101,5 +106,4 @@ def goal_token_count(event="event", code: str = GOAL_CODE) -> Column:
     setting), 0 for an event without such tokens.
     """
     e = _col(event)
-    codes = F.regexp_extract_all(e, F.lit(TOKEN_PATTERN), 1)
-    return F.when(e.isNotNull(), F.size(F.filter(codes, lambda c: c == code)))
+    return F.when(e.isNotNull(), F.size(F.filter(token_codes(e), lambda c: c == code)))

@@ -8,7 +8,7 @@ exactly two teams have a result.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.events import GOAL_CODE, goal_token_count, token_added, token_code, token_minute, token_strings
+from touchline.functions.events import GOAL_CODE, token_added, token_code, token_codes, token_minute, token_strings
 from touchline.operators.tokens import PENALTY_CODE
 
 OWN_GOAL_CODE = "OG"
@@ -29,15 +29,29 @@ clean AS (
 )"""
 
 
+def _goal_codes(event="event") -> Column:
+    """The codes of an event that may hold goals of either team; null for others, which need no search for tokens."""
+    e = F.col(event)
+    return F.when(e.contains(GOAL_CODE) | e.contains(PENALTY_CODE), token_codes(e))
+
+
+def _number_of(codes: str | Column, *wanted: str) -> Column:
+    return F.coalesce(F.array_size(F.filter(codes, lambda c: c.isin(*wanted))), F.lit(0))
+
+
 def goals_of_row(event="event") -> Column:
     """Goals of a row for its own team: G and P tokens."""
-    return F.coalesce(goal_token_count(event, GOAL_CODE) + goal_token_count(event, PENALTY_CODE), F.lit(0))
+    return _number_of(_goal_codes(event), GOAL_CODE, PENALTY_CODE)
 
 
 def match_scores(clean: DataFrame) -> DataFrame:
-    """Score per match and team: its goals (G and P) plus the own goals (OG) of the other teams."""
-    per_team = clean.groupBy(F.col("round_id").alias("RoundId"), F.col("match_id").alias("MatchId"), F.col("team").alias("Team")).agg(
-        F.sum(goals_of_row()).alias("Goals"), F.sum(F.coalesce(goal_token_count("event", OWN_GOAL_CODE), F.lit(0))).alias("OwnGoals")
+    """Score per match and team: its goals (G and P) plus the own goals (OG) of the other teams.
+
+    An event is searched for tokens once, in its own projection.
+    """
+    rows = clean.select(F.col("round_id").alias("RoundId"), F.col("match_id").alias("MatchId"), F.col("team").alias("Team"), _goal_codes().alias("codes"))
+    per_team = rows.groupBy("RoundId", "MatchId", "Team").agg(
+        F.sum(_number_of("codes", GOAL_CODE, PENALTY_CODE)).alias("Goals"), F.sum(_number_of("codes", OWN_GOAL_CODE)).alias("OwnGoals")
     )
     own_goals = F.sum("OwnGoals").over(Window.partitionBy("RoundId", "MatchId"))
     return per_team.withColumn("Score", F.col("Goals") + own_goals - F.col("OwnGoals"))
